@@ -1,0 +1,32 @@
+"""Join helpers that keep broadcasts behind an explicit size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that a join will ship to every executor.  Manifest-
+# and dimension-shaped tables (one row per feed hour, tenant, ad unit...) stay
+# far below this; anything larger falls back to a shuffle join, where adaptive
+# execution can still split skewed keys.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap when the
+    side is large; above the bound the frame is returned unhinted and Spark
+    plans a shuffle join instead.
+    """
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df
+
+
+def null_safe_join_condition(left: DataFrame, right: DataFrame, keys: list[str]):
+    """``left.k <=> right.k`` for every key, so NULL keys match each other."""
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return cond
