@@ -161,16 +161,22 @@ def table_location(spark: SparkSession, table: str) -> str:
     raise ValueError(f"table {table} has no location")
 
 
-def replace_table(df: DataFrame, table: str, root: str) -> str:
+def replace_table(df: DataFrame, table: str, root: str, rebuild: bool = False) -> str:
     """Replace an unpartitioned table with ``df``, even one ``df`` reads from.
 
     The new version is written completely to a fresh folder under ``root``
     and only then does the table switch to it, so readers see the old rows or
-    the new ones, never a mix.  Returns the new location.
+    the new ones, never a mix.  With ``rebuild`` the table takes ``df``'s
+    schema (for dropped or retyped columns); otherwise ``df`` is conformed to
+    the table's schema.  Returns the new location.
     """
     spark = df.sparkSession
     location = f"{root.rstrip('/')}/v-{uuid.uuid4().hex}"
-    if spark.catalog.tableExists(table):
+    if rebuild and spark.catalog.tableExists(table):
+        df.write.mode("errorifexists").parquet(location)
+        spark.sql(f"DROP TABLE {table}")
+        create_table(spark, table, df.schema, location=location)
+    elif spark.catalog.tableExists(table):
         target = table_schema(spark, table)
         body = conform_schema(df, target)
         body.write.mode("errorifexists").parquet(location)
