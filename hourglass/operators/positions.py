@@ -26,16 +26,20 @@ def group_positions(
     group_cols: list[str] | tuple[str, ...] = (),
     out_col: str = "position",
     stable: bool = False,
+    order_cols: list[str] | tuple[str, ...] = (),
 ) -> DataFrame:
     """Add ``out_col``: 0-based, dense, distinct positions of rows within each group.
 
     Pass ``stable=True`` when ``df`` is already checkpointed, to skip the
-    checkpoint.  NULL group values form a group of their own.
+    checkpoint.  NULL group values form a group of their own.  When ``df`` is
+    globally sorted by (group, ``order_cols``) -- e.g. by ``orderBy``, which
+    range-partitions and so splits a hot group over several tasks -- the
+    positions are exactly the ranks in that order.
     """
     group_cols = list(group_cols)
     base = df if stable else df.checkpoint(eager=True)
-    if group_cols:
-        base = base.sortWithinPartitions(*group_cols)
+    if group_cols or order_cols:
+        base = base.sortWithinPartitions(*group_cols, *order_cols)
     pid = F.spark_partition_id()
     numbered = base.withColumns(
         {

@@ -101,6 +101,17 @@ def overwrite_partition(df: DataFrame, table: str, spec: dict, strict: bool = Tr
     spark.catalog.dropTempView(view)
 
 
+def rebalance_for_partitions(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """Group rows by output partition before a partitioned write.
+
+    Without this every write task opens a file in every partition it holds
+    rows for.  The rebalance hint shuffles by the partition columns and lets
+    adaptive execution split a hot partition over several tasks and merge
+    small ones, so file counts follow data size.
+    """
+    return df.hint("rebalance", *partition_cols) if partition_cols else df
+
+
 def overwrite_dynamic_partitions(
     df: DataFrame, table: str, static: dict | None = None, strict: bool = True
 ) -> None:
@@ -114,10 +125,11 @@ def overwrite_dynamic_partitions(
     static = static or {}
     target = table_schema(spark, table)
     fields = [f for f in target.fields if f.name not in static]
+    parts = partition_columns(spark, table)
     body = conform_schema(df, T.StructType(fields), strict=strict)
     validate_schema(body.schema, T.StructType(fields))
+    body = rebalance_for_partitions(body, [c for c in parts if c not in static])
     view = _staged_view(body)
-    parts = partition_columns(spark, table)
     spec = ", ".join(
         f"{_quote(c)}={_literal(static[c])}" if c in static else _quote(c) for c in parts
     )
@@ -133,6 +145,7 @@ def append_partitions(df: DataFrame, table: str, strict: bool = True) -> None:
     target = table_schema(spark, table)
     body = conform_schema(df, target, strict=strict)
     validate_schema(body.schema, target)
+    body = rebalance_for_partitions(body, partition_columns(spark, table))
     body.write.insertInto(table, overwrite=False)
 
 
