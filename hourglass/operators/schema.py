@@ -45,7 +45,7 @@ def conform_schema(
         elif strict:
             cols.append(src.cast(field.dataType).alias(field.name))
         else:
-            cols.append(F.try_cast(src, field.dataType).alias(field.name))
+            cols.append(src.try_cast(field.dataType).alias(field.name))
     return df.select(*cols)
 
 
