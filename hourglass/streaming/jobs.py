@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hourglass.operators import datasets as ds
 from hourglass.operators import logs as lg
-from hourglass.operators.facts import attach_datasets, stamp_time_keys
+from hourglass.operators.facts import stamp_time_keys
 from hourglass.plans.common import HOURLY_FACT_SQL
 from hourglass.session import scratch_database, scratch_path
 from hourglass.sinks.partitions import append_partitions, create_table, replace_table
