@@ -2,12 +2,13 @@
 
 Jobs that cut lineage or stage intermediate tables write under the folder the
 cluster names in ``spark.checkpoint.dir``.  That folder must be shared storage
-(HDFS, object store) on a cluster; this module never falls back to a
-machine-local temporary folder.
+(HDFS, object store) on a cluster.  Only a session on this machine alone gets a
+temporary folder where none is named.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,6 +51,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path and spark.sparkContext.master.partition("[")[0] == "local":
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hourglass-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "no checkpoint folder is configured; set spark.checkpoint.dir "

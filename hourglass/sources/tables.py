@@ -183,7 +183,11 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one input table from ``tables_dir`` under its declared schema."""
+    """Read one input table from ``tables_dir`` under its declared schema.
+
+    The tables' timestamps are UTC by convention, so the session's clock is set to it.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
