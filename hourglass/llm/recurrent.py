@@ -25,6 +25,15 @@ def character_codes(words: list[str]) -> np.ndarray:
     return codes + np.arange(WORD_CHARS) * _CHAR_CODES
 
 
+def summed(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """Sum the values that belong to each of ``size`` rows."""
+    order = np.argsort(rows, kind="stable")
+    first = np.flatnonzero(np.diff(rows[order], prepend=-1))
+    out = np.zeros((size, values.shape[-1]), values.dtype)
+    out[rows[order][first]] = np.add.reduceat(values[order], first)
+    return out
+
+
 class RecurrentNetwork:
     """Parameters, and the passes forward and backward."""
 
@@ -91,35 +100,39 @@ class RecurrentNetwork:
         slope["weigh"] = np.einsum("tbs,tb->s", looks, by_scores)[:, None]
         slope["look"] = np.einsum("tbs,tbk->sk", states, by_looks)
         by_states = weights[..., None] * by_pooled + by_looks @ v["look"].T
-        by_gates = np.zeros((2, len(known), 3 * size), np.float32)
+        by_entering = np.empty((2, *windows.T.shape, 3 * size), states.dtype)
         slope["repeat"] = np.zeros_like(v["repeat"])
         after = np.zeros((2, len(windows), size), np.float32)
-        steps = windows.T
-        for t in reversed(range(len(steps))):
+        for t in reversed(range(len(states))):
             state, again, update, reset, new = keep.pop()
             after = after + np.stack([by_states[t, :, :size], by_states[-1 - t, :, size:]])
             by_new = after * (1 - update) * (1 - new**2)
             by_update = after * (state - new) * update * (1 - update)
             by_reset = by_new * again[..., 2 * size :] * reset * (1 - reset)
-            entering = np.concatenate([by_update, by_reset, by_new], 2)
+            by_entering[0, t], by_entering[1, -1 - t] = np.concatenate([by_update, by_reset, by_new], 2)
             repeated = np.concatenate([by_update, by_reset, by_new * reset], 2)
-            np.add.at(by_gates[0], steps[t], entering[0])
-            np.add.at(by_gates[1], steps[-1 - t], entering[1])
             slope["repeat"] += state.transpose(0, 2, 1) @ repeated
             after = after * update + repeated @ v["repeat"].transpose(0, 2, 1)
+        by_gates = np.stack([summed(windows.T.ravel(), g.reshape(-1, 3 * size), len(known)) for g in by_entering])
         slope["enter"] = vectors.T @ by_gates
         slope["bias"] = by_gates.sum(1, keepdims=True)
         by_vectors = (by_gates @ v["enter"].transpose(0, 2, 1)).sum(0)
         half = v["words"].shape[1]
-        slope["words"], slope["characters"] = np.zeros_like(v["words"]), np.zeros_like(v["characters"])
-        np.add.at(slope["words"], known, by_vectors[:, :half])
+        slope["words"] = summed(known, by_vectors[:, :half], len(v["words"]))
         spelled = by_vectors[:, half:] * (1 - vectors[:, half:] ** 2)
-        np.add.at(slope["characters"], codes, spelled[:, None, :])
+        slope["characters"] = summed(codes.ravel(), np.repeat(spelled, WORD_CHARS, 0), len(v["characters"]))
         slope["words"][0] = 0  # unseen words stay without a vector of their own
         return slope
 
-    def fit(self, windows: np.ndarray, padding: np.ndarray, codes: np.ndarray, labels: np.ndarray, rounds: int, rate: float = 0.01, batch: int = 128, seed: int = 6) -> None:
-        """Lower the cross-entropy by Adam; ``windows`` hold word numbers, which are also rows of ``codes``."""
+    def fit(
+        self, windows: np.ndarray, padding: np.ndarray, known: np.ndarray, codes: np.ndarray, labels: np.ndarray, rounds: int,
+        rate: float = 0.01, decay: float = 1e-3, batch: int = 128, seed: int = 6,
+    ) -> None:
+        """Lower the cross-entropy by Adam.
+
+        ``windows`` hold numbers of distinct words, of which ``known`` and ``codes`` have the
+        row in the word table (0: none) and the characters.
+        """
         rng = np.random.default_rng(seed)
         mean = {k: np.zeros_like(x) for k, x in self.values.items()}
         square = {k: np.zeros_like(x) for k, x in self.values.items()}
@@ -128,15 +141,17 @@ class RecurrentNetwork:
             order = rng.permutation(len(windows))
             for first in range(0, len(order), batch):
                 own = order[first : first + batch]
-                known, local = np.unique(windows[own], return_inverse=True)
+                present, local = np.unique(windows[own], return_inverse=True)
                 local = local.reshape(len(own), -1)
-                seen = np.where(rng.random(len(known)) < 0.1, 0, known)  # now and then a word must do with its characters
-                vectors, gates = self.inputs(seen, codes[known])
+                # Now and then a word must do with its characters.
+                rows = np.where(rng.random(len(present)) < 0.1, 0, known[present])
+                vectors, gates = self.inputs(rows, codes[present])
                 keep: list = []
                 logits = self.forward(gates, local, padding[own], keep)
-                slope = self.backward(((sigmoid(logits) - labels[own]) / len(own)).astype(np.float32), local, vectors, seen, codes[known], keep)
+                slope = self.backward(((sigmoid(logits) - labels[own]) / len(own)).astype(np.float32), local, vectors, rows, codes[present], keep)
                 step += 1
                 for k, g in slope.items():
                     mean[k] += 0.1 * (g - mean[k])
                     square[k] += 0.01 * (g * g - square[k])
+                    self.values[k] *= 1 - rate * decay
                     self.values[k] -= rate * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-6)

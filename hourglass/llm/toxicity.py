@@ -1,9 +1,10 @@
 """Toxic documents, scored by a recurrent network over all overlapping windows of words.
 
 Labels belong to whole documents, of which only a few windows may be toxic.  The network
-first learns from every window under its document's label, and then again with those
-windows of toxic documents left out that it finds harmless.  A document's score is that
-of its worst window, scaled so that 0.5 parts the labelled documents best.
+learns from the worst window of every labelled document, and from more windows of clean
+ones.  Which is the worst, words that set toxic documents apart say at first, and then the
+network itself, turn by turn.  A document's score is that of its worst window, shifted so
+that 0.5 parts the labelled documents best.
 """
 
 from __future__ import annotations
@@ -25,17 +26,18 @@ from hourglass.llm.recurrent import WORD_CHARS, RecurrentNetwork, character_code
 #: Words in a window, and words from one window's start to the next.
 WINDOW, STRIDE = 32, 24
 #: Labelled documents of each class that are learned from, on average, and windows of each at most.
-SAMPLE_DOCUMENTS, SAMPLE_WINDOWS = 3_000, 12
+SAMPLE_DOCUMENTS, SAMPLE_WINDOWS = 1_500, 24
+#: Words that have a vector of their own: the most common by documents.
+VOCABULARY = 6_000
 _WORD = re.compile(rf"[^\W_]{{1,{WORD_CHARS}}}")
 
 
 @dataclass
 class ToxicityModel:
-    """The network, its vocabulary (0: unseen words), and the scale and shift of a document's worst logit."""
+    """The network, its vocabulary (0: other words), and what is added to a document's worst logit."""
 
     vocabulary: dict[str, int]
     network: RecurrentNetwork
-    scale: float
     shift: float
 
 
@@ -75,42 +77,60 @@ def worst_logits(texts: list[str | None], model: ToxicityModel) -> np.ndarray:
     return out
 
 
-def fit_toxicity(texts: list[str], labels: np.ndarray, rounds: int = 6) -> ToxicityModel:
-    """Learn from whole documents, or windows of them, and their labels (0 or 1)."""
+def _telling(split: list[list[str]], labels: np.ndarray) -> dict[str, float]:
+    """How far each word's share of toxic documents is above its share of the others, in standard errors."""
+    toxic, rest = Counter(), Counter()
+    for words, label in zip(split, labels):
+        (toxic if label else rest).update(set(words))
+    many, others = labels.sum(), len(labels) - labels.sum()
+    out = {}
+    for word in {**toxic, **rest}:
+        share = (toxic[word] + rest[word] + 1) / (len(labels) + 2)
+        out[word] = (toxic[word] / many - rest[word] / others) / np.sqrt(share * (1 - share) * (1 / many + 1 / others))
+    return out
+
+
+def fit_toxicity(texts: list[str], labels: np.ndarray, turns: int = 3, steps: int = 100, seed: int = 7) -> ToxicityModel:
+    """Learn from documents and their labels (0 or 1)."""
     split = [_words(t) for t in texts]
     counts = Counter(w for words in split for w in set(words))
-    vocabulary = {w: n for n, w in enumerate(sorted(w for w, c in counts.items() if c > 1), 1)}
-    places, owner = word_windows(np.array([len(w) for w in split], np.int64))
-    # Words seen once have no vector of their own, but their characters count.
-    distinct = ["", *vocabulary]
-    numbers = np.array([*(vocabulary.get(w, 0) for words in split for w in words), 0])
-    model = ToxicityModel(vocabulary, RecurrentNetwork(len(distinct)), 1.0, 0.0)
+    vocabulary = {w: n for n, (w, c) in enumerate(sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:VOCABULARY], 1) if c > 2}
+    model = ToxicityModel(vocabulary, RecurrentNetwork(len(vocabulary) + 1), 0.0)
     labels = np.asarray(labels, np.float32)
-    if not 0 < labels.sum() < len(labels) or not len(owner):
-        model.shift = -2.0 if not labels.any() else 2.0
-        model.scale = 0.0
+    places, owner = word_windows(np.array([len(w) for w in split], np.int64))
+    if not 0 < labels.sum() < len(labels) or not len(owner):  # nothing to tell apart
+        model.shift = 1e4 if labels.any() else -1e4
         return model
-    codes = character_codes(distinct)
+    numbers, distinct = pd.factorize(np.array([*(w for words in split for w in words), ""], object))
+    known, codes = np.array([vocabulary.get(w, 0) for w in distinct]), character_codes(list(distinct))
     windows, padding = numbers[places], places < 0
-    model.network.fit(windows, padding, codes, labels[owner], rounds)
-    _, gates = model.network.inputs(np.arange(len(distinct)), codes)
-    logits = np.concatenate([model.network.forward(gates, windows[k : k + 1024], padding[k : k + 1024]) for k in range(0, len(windows), 1024)])
-    sure = (labels[owner] == 0) | (logits > np.median(logits[labels[owner] == 1]))
-    model.network.fit(windows[sure], padding[sure], codes, labels[owner][sure], rounds)
-    model.scale, model.shift = _scaled(worst_logits(texts, model), labels)
+    evidence = _telling(split, labels)
+    scores = np.array([evidence.get(w, 0.0) for w in distinct])[windows].max(1)
+    rng = np.random.default_rng(seed)
+    for _ in range(turns):
+        order = np.lexsort([scores, owner])
+        worst = order[np.append(owner[order][1:] != owner[order][:-1], True)]
+        toxic, clean = worst[labels[owner[worst]] == 1], worst[labels[owner[worst]] == 0]
+        others = rng.permutation(np.flatnonzero(labels[owner] == 0))[: 3 * len(clean)]
+        clean = np.concatenate([clean, others])
+        drawn = np.concatenate([np.resize(toxic, len(clean)), clean])
+        model.network.fit(windows[drawn], padding[drawn], known, codes, labels[owner[drawn]], -(-steps * 128 // len(drawn)))
+        _, gates = model.network.inputs(known, codes)
+        scores = np.concatenate([model.network.forward(gates, windows[k : k + 1024], padding[k : k + 1024]) for k in range(0, len(windows), 1024)])
+    model.shift = _shift(worst_logits(texts, model), labels)
     return model
 
 
-def _scaled(worst: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Scale and shift that put the threshold with the fewest errors, in the middle of its gap, at 0."""
+def _shift(worst: np.ndarray, labels: np.ndarray) -> float:
+    """What to add to the worst logits so that 0 parts the classes with the fewest errors, a third into the widest such gap."""
     worst = np.maximum(worst, -30)
     order = np.argsort(worst)
     values, own = worst[order], labels[order]
     errors = np.concatenate([[0], np.cumsum(own)]) + np.concatenate([np.cumsum((1 - own)[::-1])[::-1], [0]])
-    best = np.flatnonzero(errors == errors.min())
-    edges = np.concatenate([[values[0] - 1], (values[1:] + values[:-1]) / 2, [values[-1] + 1]])
+    edges = np.concatenate([[values[0] - 1], values[:-1] + np.diff(values) / 3, [values[-1] + 1]])
     widths = np.concatenate([[0], np.diff(values), [0]])
-    return 1.0, -float(edges[best[widths[best].argmax()]])
+    best = np.flatnonzero(errors == errors.min())
+    return -float(edges[best[widths[best].argmax()]])
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
@@ -128,15 +148,14 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_documents: int = S
         for batch in batches:
             split = [_words(t) for t in batch["text"]]
             spread = [np.linspace(0, max(0, len(w) - WINDOW), min(SAMPLE_WINDOWS, 1 + len(w) // WINDOW)).astype(int) for w in split]
-            texts = [[" ".join(w[a : a + WINDOW]) for a in starts] for w, starts in zip(split, spread)]
-            yield pd.DataFrame({"toxic": batch["toxic"], "windows": texts})
+            texts = [" ".join(x for a in starts for x in w[a : a + WINDOW]) for w, starts in zip(split, spread)]
+            yield pd.DataFrame({"toxic": batch["toxic"], "text": texts})
 
     # The sample is bounded by its size, so every executor can hold it.
     rows = docs.select("doc_id", "text").join(F.broadcast(sampled), "doc_id").select("text", "toxic")
-    found = rows.mapInPandas(cut, "toxic int, windows array<string>").toPandas()
-    found = found.explode("windows", ignore_index=True).dropna()
-    found = found.sort_values(["toxic", "windows"], ignore_index=True)
-    return fit_toxicity(found["windows"].tolist(), found["toxic"].to_numpy())
+    found = rows.mapInPandas(cut, "toxic int, text string").toPandas()
+    found = found.sort_values(["toxic", "text"], ignore_index=True)
+    return fit_toxicity(found["text"].tolist(), found["toxic"].to_numpy())
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
@@ -149,7 +168,7 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
             batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
             worst = [worst_logits(part.column("text").to_pylist(), known.value) for part in pieces(batch, "text", 1 << 20)]
             worst = np.concatenate([*worst, np.zeros(0)])
-            yield pd.Series(np.where(np.isfinite(worst), sigmoid(known.value.scale * np.maximum(worst, -1e3) + known.value.shift), 0.0))
+            yield pd.Series(np.where(np.isfinite(worst), sigmoid(worst + known.value.shift), 0.0))
 
     return score(text.cast("string"))
 
