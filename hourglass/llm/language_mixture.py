@@ -49,7 +49,7 @@ def trigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     Upper case counts as lower, and anything but letters as a space.
     """
     lowered = [(t or "").lower() for t in texts]
-    codes = np.frombuffer(("  ".join(lowered) + "  ").encode("utf-32-le", "surrogatepass"), np.uint32)
+    codes = np.frombuffer(("  ".join(lowered) + "    ").encode("utf-32-le", "surrogatepass"), np.uint32)
     letters = _letters()[codes]
     codes = np.where(letters, codes, np.uint32(0))
     mixed = codes[:-2] * np.uint32(0x9E3779B1) + codes[1:-1] * np.uint32(0x85EBCA77) + codes[2:] * np.uint32(0xC2B2AE3D)
@@ -105,7 +105,7 @@ def language_shares(texts: list[str | None], model: LanguageModel) -> np.ndarray
     buckets, begins, letters = trigrams(texts)
     cuts = [np.arange(first, end, STRETCH) for first, end in zip(begins.tolist(), begins[1:].tolist())]
     owner = np.repeat(np.arange(len(cuts)), [len(c) for c in cuts])
-    starts = np.minimum(np.concatenate(cuts), len(buckets) - 1)
+    starts = np.concatenate(cuts)
     stretches = np.stack([np.add.reduceat(own[buckets], starts) for own in model.likelihoods], 1).astype(np.float64)
     first = np.searchsorted(owner, np.arange(len(cuts)))
     everything = np.ones((len(cuts), len(model.languages)), bool)
