@@ -144,10 +144,10 @@ def day_pairs(first: Column | str, last: Column | str, step_days: int) -> Column
     """Array of ``struct(pair_start, pair_end)`` covering ``[first, last]``.
 
     Pairs start every ``step_days`` days; the last one ends at ``last`` and may
-    be shorter.  A one-day span gives the single pair ``(first, first)``.
+    be shorter.  A one-day span gives no pair.
     """
     first, last = _c(first), _c(last)
-    starts = F.sequence(first, F.date_sub(last, 1), F.expr(f"INTERVAL {int(step_days)} DAYS"))
+    starts = F.sequence(first, F.greatest(first, F.date_sub(last, 1)), F.expr(f"INTERVAL {int(step_days)} DAYS"))
     pairs = F.transform(
         starts,
         lambda s: F.struct(
@@ -155,8 +155,7 @@ def day_pairs(first: Column | str, last: Column | str, step_days: int) -> Column
             F.least(F.date_add(s, int(step_days)), last).alias("pair_end"),
         ),
     )
-    single = F.array(F.struct(first.alias("pair_start"), last.alias("pair_end")))
-    return F.when(first >= last, single).otherwise(pairs)
+    return F.when(first < last, pairs).otherwise(F.filter(pairs, lambda _: F.lit(False)))
 
 
 def retention_days(policy: str) -> int:

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourglass.functions import timekeys as tk
-from hourglass.operators.joins import bounded_broadcast
 
 READY = "READY"
 
@@ -23,7 +22,7 @@ def usable_listing(datasets: DataFrame) -> DataFrame:
     cut = datasets.groupBy("feed_name").agg(
         F.min(F.when(F.col("status") != READY, F.col("listing_pos"))).alias("_first_not_ready")
     )
-    joined = datasets.join(bounded_broadcast(cut), "feed_name")
+    joined = datasets.join(cut, "feed_name")
     return joined.where(
         F.col("_first_not_ready").isNull() | (F.col("listing_pos") < F.col("_first_not_ready"))
     ).drop("_first_not_ready")
@@ -76,7 +75,7 @@ def pending_datasets(datasets: DataFrame, ledger: DataFrame) -> DataFrame:
     marks = ledger.where(F.col("load_end").isNotNull()).groupBy("feed_name").agg(
         F.max("serial").alias("_mark_serial")
     )
-    owed = owed_datasets(chosen, ledger).join(bounded_broadcast(marks), "feed_name", "left")
+    owed = owed_datasets(chosen, ledger).join(marks, "feed_name", "left")
     owed = owed.where(F.col("_mark_serial").isNull() | (F.col("serial") > F.col("_mark_serial")))
     return owed.select(
         "feed_name",
@@ -150,7 +149,7 @@ def feed_backlog(
     checkpoints = ledger.where(F.col("load_end").isNotNull()).groupBy("feed_name").agg(
         F.max("interval_start").alias("checkpoint")
     )
-    after = chosen.join(bounded_broadcast(checkpoints), "feed_name").where(
+    after = chosen.join(checkpoints, "feed_name").where(
         F.col("start_timestamp") > F.col("checkpoint")
     )
     as_of_col = F.lit(as_of).cast("timestamp_ntz")

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hourglass.operators.joins import bounded_broadcast
 
 UNKNOWN_NAME = "Unknown - Unknown"
 
@@ -107,7 +106,7 @@ def resolve_code_lists(lists: DataFrame, codes: DataFrame, list_col: str = "carr
     pieces = lists.select(
         list_col, F.explode(F.array_distinct(F.split(F.col(list_col), ",", -1))).alias("_code")
     )
-    lookup = bounded_broadcast(codes.select(F.col(code_col).alias("_code"), F.col(name_col).alias("_name")))
+    lookup = codes.select(F.col(code_col).alias("_code"), F.col(name_col).alias("_name"))
     votes = pieces.join(lookup, "_code").groupBy(list_col, "_name").agg(F.count(F.lit(1)).alias("_votes"))
     best = votes.groupBy(list_col).agg(
         F.min_by("_name", F.struct((-F.col("_votes")).alias("v"), F.col("_name").alias("n"))).alias(name_col),

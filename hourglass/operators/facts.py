@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 
 from hourglass.functions import timekeys as tk
 from hourglass.operators.datasets import latest_revisions
-from hourglass.operators.joins import bounded_broadcast
 from hourglass.operators.positions import group_positions
 from hourglass.sources.tables import MEASURES
 
@@ -54,7 +53,7 @@ def attach_datasets(records: DataFrame, chosen: DataFrame) -> DataFrame:
     The dataset side has one row per feed interval, so it is normally
     broadcast; past the row bound the join shuffles on ``dataset_id``.
     """
-    return records.join(bounded_broadcast(dataset_hours(chosen)), "dataset_id")
+    return records.join(dataset_hours(chosen), "dataset_id")
 
 
 def stamp_time_keys(df: DataFrame, interval_col: str = "interval_start") -> DataFrame:

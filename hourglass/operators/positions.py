@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourglass.operators.joins import bounded_broadcast
 
 
 def group_positions(
@@ -58,7 +57,7 @@ def group_positions(
     blocks = blocks.select(
         *[F.col(k).alias(f"_b{i}") for i, k in enumerate(keys)], "_offset", "_first_seq"
     )
-    blocks = bounded_broadcast(blocks)
+    blocks = blocks
     cond = None
     for i, k in enumerate(keys):
         c = numbered[k].eqNullSafe(blocks[f"_b{i}"])

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourglass.functions import timekeys as tk
-from hourglass.operators.joins import bounded_broadcast
 from hourglass.operators.positions import group_positions
 
 # Measures a restatement replaces (revenue and spend) and supplies (fixed-cost revenue).
@@ -37,7 +36,7 @@ def restate(fact: DataFrame, restatements: DataFrame, keep_unrestated: bool = Tr
     revenues; others keep their values, with NULL fixed-cost revenues and
     ``restated`` false.  With ``keep_unrestated=False`` they are dropped.
     """
-    latest = bounded_broadcast(latest_restatements(restatements))
+    latest = latest_restatements(restatements)
     joined = fact.join(latest, "record_id", "left" if keep_unrestated else "inner")
     restated = F.coalesce(F.col("_matched"), F.lit(False))
     cols = {"restated": restated}
@@ -73,7 +72,7 @@ def as_of_join(facts: DataFrame, ranges: DataFrame, key: str, at: Column, how: s
     An equi-join on ``key`` plus a range condition; the ranges side is
     broadcast when it is within the row bound.
     """
-    r = bounded_broadcast(ranges.withColumnRenamed(key, "_r_key"))
+    r = ranges.withColumnRenamed(key, "_r_key")
     cond = (
         (facts[key] == F.col("_r_key"))
         & (at >= F.col("valid_from"))
@@ -151,7 +150,7 @@ def allocate_pro_rata(
         .when(F.col("_before") >= F.col("_k"), F.lit(0))  # no row does
         .otherwise(F.col("_k") - F.col("_before")),  # the first _share rows do
     )
-    marked = staged.join(bounded_broadcast(classes.select(*group_cols, "_rem", "_share")), [*group_cols, "_rem"])
+    marked = staged.join(classes.select(*group_cols, "_rem", "_share"), [*group_cols, "_rem"])
     whole = marked.where(F.col("_share") <= 0).withColumn(
         "_extra", F.when(F.col("_share") == -1, F.lit(1)).otherwise(F.lit(0))
     )
@@ -179,42 +178,29 @@ def allocate_fixed_costs(traffic: DataFrame, schedules: DataFrame) -> DataFrame:
         item_days, ranges.select("line_item_nk", "valid_from", "valid_to", "daily_amount"), "line_item_nk",
         F.col("_day").cast("timestamp_ntz"),
     ).where(F.col("daily_amount").isNotNull()).select("line_item_nk", "_day", "daily_amount")
-    priced = days.join(bounded_broadcast(amounts), ["line_item_nk", "_day"])
+    priced = days.join(amounts, ["line_item_nk", "_day"])
     return allocate_pro_rata(
         priced, ["line_item_nk", "_day"], "daily_amount", "tot_impressions", ["record_id", "dataset_id"],
         out_col="allocated_cost",
     ).drop("_day")
 
 
-def sync_actions(source_state: DataFrame, target_state: DataFrame, hour_col: str = "rs_utc_hour") -> DataFrame:
+def sync_actions(source_state: DataFrame, target_state: DataFrame, keys: tuple[str, ...] = ("fact_name", "rs_utc_hour")) -> DataFrame:
     """Label each changed hour of the source state reload, restate or reload_restate.
 
-    An hour changed when no identical target row exists.  Settled means the
-    source has traffic and conversions with no new input and no pending
-    restatement.  Present in the target: republishing -> reload; settled and
-    the target has both inputs -> restate; else reload.  Absent: settled ->
-    reload_restate; else reload.
+    An hour changed when no identical target row exists.  Settled means the source has
+    traffic and conversions, awaits no input and owes no revenue run.  Present in the
+    target: republishing -> reload; settled and the target has both inputs -> restate;
+    else reload.  Absent: settled -> reload_restate; else reload.
     """
-    flags = [c for c in source_state.columns if c != hour_col]
     changed = source_state.join(target_state, source_state.columns, "left_anti")
-    tgt = target_state.select(
-        F.col(hour_col).alias("_t_hour"),
-        F.col("has_traffic").alias("_t_traffic"),
-        F.col("has_conv").alias("_t_conv"),
-    )
-    joined = changed.join(tgt, changed[hour_col] == F.col("_t_hour"), "left")
-    settled = (
-        (F.col("has_traffic") == 1)
-        & (F.col("has_conv") == 1)
-        & (F.col("new_input_data") == 0)
-        & (F.col("needs_rs_run") == 0)
-    )
-    present = F.col("_t_hour").isNotNull()
+    both = (F.col("has_traffic") == 1) & (F.col("has_conversions") == 1)
+    known = target_state.select(*keys, both.alias("complete_here"))
+    settled = both & (F.col("new_input_data") == 0) & (F.col("needs_rs_run") == 0)
+    here = F.col("complete_here")
     action = (
-        F.when(present & (F.col("republishing_data") == 1), F.lit("reload"))
-        .when(present & settled & (F.col("_t_traffic") == 1) & (F.col("_t_conv") == 1), F.lit("restate"))
-        .when(present, F.lit("reload"))
-        .when(settled, F.lit("reload_restate"))
-        .otherwise(F.lit("reload"))
+        F.when(here.isNull(), F.when(settled, "reload_restate").otherwise("reload"))
+        .when((F.col("republishing_data") == 0) & settled & here, "restate")
+        .otherwise("reload")
     )
-    return joined.select(hour_col, *flags, action.alias("action"))
+    return changed.join(known, list(keys), "left").select(*source_state.columns, action.alias("action"))

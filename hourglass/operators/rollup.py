@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourglass.functions import timekeys as tk
-from hourglass.operators.joins import bounded_broadcast
 
 ROLLUP_KEYS = ("platform_id", "ad_unit_nk", "advertiser_account_nk", "currency")
 
@@ -132,7 +131,7 @@ def attach_zone(
 ) -> DataFrame:
     """Add each row's time zone from a dimension; NULL or missing means UTC."""
     lookup = zones.select(F.col(key).alias("_zone_key"), F.col(zone_col).alias("_zone"))
-    joined = df.join(bounded_broadcast(lookup), df[key] == F.col("_zone_key"), "left")
+    joined = df.join(lookup, df[key] == F.col("_zone_key"), "left")
     return joined.withColumn(out_col, tk.zone_or_utc("_zone")).drop("_zone_key", "_zone")
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 
 from hourglass.operators import dimensions as dim
 from hourglass.operators.facts import assign_keys
-from hourglass.operators.joins import bounded_broadcast
 from hourglass.plans.common import HOURLY_FACT_SQL, hourly_fact, table
 from hourglass.session import scratch_database
 from hourglass.sinks.partitions import append_partitions, create_table
@@ -86,7 +85,7 @@ def carrier_hourly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     fact = hourly_fact(spark, tables_dir).where(F.col("feed_name").startswith("imp_traffic"))
     resolved = _resolved_lists(spark, tables_dir, table(spark, tables_dir, "feed_records")).checkpoint(eager=True)
     add_new_code_lists(resolved, _carrier_dimension(spark))
-    names = bounded_broadcast(resolved.select("carrier_codes", "carrier_name"))
+    names = resolved.select("carrier_codes", "carrier_name")
     named = fact.join(names, "carrier_codes", "left")
     return named.groupBy("utc_datehour_sid", "carrier_name").agg(
         F.count(F.lit(1)).alias("row_count"),

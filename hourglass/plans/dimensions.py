@@ -18,6 +18,7 @@ from hourglass.operators import dimensions as dim
 from hourglass.operators.facts import assign_keys
 from hourglass.operators.schema import normalize_columns, schema_changes
 from hourglass.plans.common import HOURLY_FACT_SQL, hourly_fact, table
+from hourglass.sources.tables import read_as_declared
 from hourglass.session import scratch_database, scratch_path
 from hourglass.sinks.partitions import append_partitions, create_table, replace_table
 
@@ -107,8 +108,8 @@ def dimension_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bring the warehouse advertiser dimension up to date from its source."""
     db = scratch_database(spark, "dimensions")
     root = scratch_path(spark, "dimensions")
-    target = _warehouse_copy(spark, table(spark, tables_dir, "advertisers"), db, "advertisers", root)
-    job = DimensionSync("advertisers", table(spark, tables_dir, "advertiser_source"), target, ADVERTISER_KEYS)
+    target = _warehouse_copy(spark, read_as_declared(spark, tables_dir, "advertisers"), db, "advertisers", root)
+    job = DimensionSync("advertisers", read_as_declared(spark, tables_dir, "advertiser_source"), target, ADVERTISER_KEYS)
     results = sync_dimensions(spark, [job], root, _marker_table(spark, db))
     failed = [r for r in results if r[1] == "failed"]
     if failed:
@@ -134,9 +135,9 @@ WHERE NOT EXISTS (SELECT 1 FROM changes c WHERE c.advertiser_account_nk IS NOT D
 
 def change_marker_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Source rows changed since the last sync's marker, or nothing if it has not moved."""
-    target = table(spark, tables_dir, "advertisers")
+    target = read_as_declared(spark, tables_dir, "advertisers")
     marker = target.agg(F.max("epoch")).scalar()
-    return dim.changed_rows(table(spark, tables_dir, "advertiser_source"), marker)
+    return dim.changed_rows(read_as_declared(spark, tables_dir, "advertiser_source"), marker)
 
 
 CHANGE_MARKER_SCAN_SQL = """
@@ -156,7 +157,7 @@ def dimension_full_mirror(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     db = scratch_database(spark, "mirror")
     root = scratch_path(spark, "mirror")
-    source = normalize_columns(table(spark, tables_dir, "advertiser_source"))
+    source = normalize_columns(read_as_declared(spark, tables_dir, "advertiser_source"))
     target = _warehouse_copy(spark, source, db, "advertiser_mirror", root)
     return spark.table(target)
 
@@ -166,8 +167,8 @@ DIMENSION_FULL_MIRROR_SQL = "SELECT * FROM advertiser_source"
 
 def schema_change_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Columns added, dropped or retyped between the source and the warehouse copy."""
-    source = table(spark, tables_dir, "advertiser_source").schema
-    target = table(spark, tables_dir, "advertisers").schema
+    source = read_as_declared(spark, tables_dir, "advertiser_source").schema
+    target = read_as_declared(spark, tables_dir, "advertisers").schema
     changes, action = schema_changes(source, target)
     schema = T.StructType(
         [
@@ -196,7 +197,7 @@ FROM deal_terms GROUP BY ALL
 
 def dimension_key_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Advertiser keys whose row counts differ between warehouse copy and source."""
-    diff = dim.key_count_diff(table(spark, tables_dir, "advertisers"), table(spark, tables_dir, "advertiser_source"))
+    diff = dim.key_count_diff(read_as_declared(spark, tables_dir, "advertisers"), read_as_declared(spark, tables_dir, "advertiser_source"))
     db = scratch_database(spark, "key_diff")
     long = diff.select(
         F.lit("advertisers").alias("table_name"),
@@ -223,7 +224,7 @@ SELECT 'source', * FROM (SELECT * FROM s EXCEPT ALL SELECT * FROM t)
 
 def record_sanitize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Source advertisers with free-text names cleaned for flat files."""
-    src = table(spark, tables_dir, "advertiser_source")
+    src = read_as_declared(spark, tables_dir, "advertiser_source")
     return src.withColumns(
         {c: dim.sanitize_text(F.col(c)) for c in ("advertiser_name", "agency_name")}
     )
@@ -242,7 +243,7 @@ def table_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the advertiser table with its distinct rows, computed from itself."""
     db = scratch_database(spark, "replace")
     root = scratch_path(spark, "replace")
-    target = _warehouse_copy(spark, table(spark, tables_dir, "advertisers"), db, "advertisers", root)
+    target = _warehouse_copy(spark, read_as_declared(spark, tables_dir, "advertisers"), db, "advertisers", root)
     replace_table(spark.table(target).distinct(), target, root)
     return spark.table(target)
 
@@ -253,7 +254,7 @@ TABLE_REPLACE_SQL = "SELECT DISTINCT * FROM advertisers"
 def new_dimension_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Advertisers the facts reference but the dimension lacks, appended as placeholders."""
     fact = hourly_fact(spark, tables_dir).where(F.col("advertiser_account_nk").isNotNull())
-    advertisers = table(spark, tables_dir, "advertisers")
+    advertisers = read_as_declared(spark, tables_dir, "advertisers")
     known = advertisers.select("advertiser_account_nk").distinct()
     missing = (
         fact.join(known, "advertiser_account_nk", "left_anti")

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from hourglass.functions import timekeys as tk
 from hourglass.operators import datasets as ds
+from hourglass.operators.quality import day_end_preconditions, gauges
 from hourglass.plans.common import HOURLY_FACT_SQL, chosen_datasets, hourly_fact, table
+from hourglass.plans.rollups import load_ready_days
+from hourglass.session import scratch_database
 
 # Reference SQL for the usable listing and chosen datasets alone.
 CHOSEN_SQL = HOURLY_FACT_SQL.split(", fact AS")[0] + "\n"
@@ -243,7 +246,6 @@ DAY_SPINE_SPLIT_SQL = """
 WITH s AS (SELECT CAST(min(start_timestamp) AS DATE) AS a, CAST(max(start_timestamp) AS DATE) AS b FROM feed_datasets),
 starts AS (
     SELECT CAST(unnest(generate_series(a, b - INTERVAL 1 DAY, INTERVAL 3 DAY)) AS DATE) AS ps, b FROM s WHERE a < b
-    UNION ALL SELECT a, b FROM s WHERE a >= b
 )
 SELECT CAST(row_number() OVER (ORDER BY ps) AS INTEGER) AS pair_no, ps AS pair_start,
        CAST(least(ps + INTERVAL 3 DAY, b) AS DATE) AS pair_end
@@ -270,10 +272,14 @@ FROM fact
 
 
 def load_preconditions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per feed and UTC day: does the chosen 23:00 publication with parts exist?"""
-    from hourglass.operators.quality import day_end_preconditions
+    """Per feed and UTC day: does the chosen 23:00 publication with parts exist?
 
-    return day_end_preconditions(table(spark, tables_dir, "feed_datasets"))
+    The day's load that waits for these checks, its UTC rollup, is run for every day on
+    which all feeds pass, and for no other.
+    """
+    checks = day_end_preconditions(table(spark, tables_dir, "feed_datasets")).checkpoint(eager=True)
+    load_ready_days(hourly_fact(spark, tables_dir), checks, f"{scratch_database(spark, 'gated')}.utc_daily")
+    return checks
 
 
 LOAD_PRECONDITIONS_SQL = CHOSEN_SQL + """
@@ -290,8 +296,6 @@ FROM days LEFT JOIN hits ON days.feed_name = hits.feed_name AND days.d = hits.d
 
 def metric_gauges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed: ready, not-ready and loaded dataset gauges as (label, name, value)."""
-    from hourglass.operators.quality import gauges
-
     manifest = table(spark, tables_dir, "feed_datasets")
     ledger = table(spark, tables_dir, "load_ledger")
     per_feed = manifest.groupBy("feed_name").agg(

@@ -20,9 +20,8 @@ from hourglass.functions import timekeys as tk
 from hourglass.operators import datasets as ds
 from hourglass.operators import rollup as ru
 from hourglass.operators.facts import FACT_COLUMNS, assign_keys, attach_datasets, stamp_time_keys
-from hourglass.operators.joins import bounded_broadcast
 from hourglass.plans.common import HOURLY_FACT_SQL, table
-from hourglass.session import scratch_database
+from hourglass.session import job_database, scratch_database
 from hourglass.sinks.partitions import (
     append_partitions,
     create_table,
@@ -80,9 +79,9 @@ def load_datasets(
     current = spark.table(fact_table)
     current_max = current.agg(F.max("rowid")).first()[0] or 0
     keyed = assign_keys(new_rows, current_max=current_max)
-    touched = bounded_broadcast(hours.select(*HOUR_KEYS).distinct())
+    touched = hours.select(*HOUR_KEYS).distinct()
     others = current.join(touched, HOUR_KEYS, "left_semi").join(
-        bounded_broadcast(hours), ["feed_name", *HOUR_KEYS], "left_anti"
+        hours, ["feed_name", *HOUR_KEYS], "left_anti"
     )
     merged = keyed.select(*LOADED_FACT_COLUMNS).unionByName(others.select(*LOADED_FACT_COLUMNS))
     merged = merged.checkpoint(eager=True)
@@ -121,26 +120,34 @@ def load_datasets(
     return summary
 
 
+def _daily_totals(fact: DataFrame) -> DataFrame:
+    measures = [c for c in fact.columns if ru.is_measure(c)]
+    rows = fact.withColumn("interval_start", tk.sid_to_date("utc_date_sid").cast("timestamp_ntz"))
+    return ru.rollup_utc_day(rows.select("interval_start", *ru.ROLLUP_KEYS, *measures), measures=measures)
+
+
 def refresh_rollups(spark: SparkSession, fact_table: str, due: DataFrame, daily_table: str, monthly_table: str) -> None:
-    """Recompute the due UTC days and months from the fact table, replacing only them."""
+    """Recompute the due UTC days from the fact table, and the due months from all their days.
+
+    Every loaded day of a due month must be in the fact; days missing from the daily
+    table, of hours loaded before they were due, are added for the sum.
+    """
     days = due.where(F.col("grain") == "day").select(F.col("period_sid").alias("utc_date_sid")).distinct()
     months = due.where(F.col("grain") == "month").select(F.col("period_sid").alias("utc_month_sid")).distinct()
     fact = spark.table(fact_table)
-    keys = list(ru.ROLLUP_KEYS)
-    measures = [c for c in fact.columns if ru.is_measure(c)]
-    day_rows = fact.join(bounded_broadcast(days), "utc_date_sid", "left_semi").withColumn(
-        "interval_start", tk.sid_to_date("utc_date_sid").cast("timestamp_ntz")
-    )
-    daily = ru.rollup_utc_day(day_rows.select("interval_start", *keys, *measures), measures=measures)
-    overwrite_dynamic_partitions(daily, daily_table)
+    in_due_month = tk.month_sid(tk.sid_to_date("utc_date_sid").cast("timestamp_ntz")) == months["utc_month_sid"]
+    unrolled = fact.join(months, in_due_month, "left_semi").select("utc_date_sid").distinct()
+    unrolled = unrolled.join(spark.table(daily_table).select("utc_date_sid").distinct(), "utc_date_sid", "left_anti")
+    refreshed = days.unionByName(unrolled).distinct()
+    overwrite_dynamic_partitions(_daily_totals(fact.join(refreshed, "utc_date_sid", "left_semi")), daily_table)
     month_rows = spark.table(daily_table).join(
-        bounded_broadcast(months), tk.month_sid("utc_rollup_date") == months["utc_month_sid"], "left_semi"
+        months, tk.month_sid("utc_rollup_date") == months["utc_month_sid"], "left_semi"
     )
     overwrite_dynamic_partitions(ru.rollup_utc_month(month_rows), monthly_table)
 
 
-def _warehouse(spark: SparkSession, label: str) -> dict:
-    db = scratch_database(spark, label)
+def _warehouse(spark: SparkSession, label: str, database: str | None = None) -> dict:
+    db = job_database(spark, label, database)
     names = {
         "fact": f"{db}.hourly_fact",
         "ledger": f"{db}.load_ledger",
@@ -178,7 +185,12 @@ def run_load(spark: SparkSession, tables_dir: str, wh: dict, job_name: str = "ho
 
 
 def _restore_ledger(spark: SparkSession, tables_dir: str, wh: dict) -> None:
-    """Start from the recorded ledger, and the rows of the datasets it finished."""
+    """Start from the recorded ledger, and the rows of the datasets it finished.
+
+    Tables that an earlier run has filled are left as they are.
+    """
+    if not spark.table(wh["ledger"]).isEmpty():
+        return
     ledger = table(spark, tables_dir, "load_ledger")
     append_partitions(ledger, wh["ledger"])
     manifest = table(spark, tables_dir, "feed_datasets")
@@ -186,11 +198,17 @@ def _restore_ledger(spark: SparkSession, tables_dir: str, wh: dict) -> None:
     finished = chosen.join(ledger.where(F.col("load_end").isNotNull()).select("dataset_id").distinct(), "dataset_id", "left_semi")
     rows = assign_keys(_fact_rows(table(spark, tables_dir, "feed_records"), finished), current_max=0)
     overwrite_dynamic_partitions(rows.select(*LOADED_FACT_COLUMNS), wh["fact"])
+    # The days so far are rolled up too: months are summed from them.
+    overwrite_dynamic_partitions(_daily_totals(spark.table(wh["fact"])), wh["daily"])
 
 
-def hourly_feed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load every owed hourly publication into the hourly fact and return the table."""
-    wh = _warehouse(spark, "feed_load")
+def hourly_feed_load(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """Load every owed hourly publication into the hourly fact and return the table.
+
+    With ``database``, the tables there are kept from run to run, and each run takes up
+    what was published since the last.
+    """
+    wh = _warehouse(spark, "feed_load", database)
     _restore_ledger(spark, tables_dir, wh)
     run_load(spark, tables_dir, wh)
     return spark.table(wh["fact"]).select(*LOADED_FACT_COLUMNS)

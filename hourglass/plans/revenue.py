@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from hourglass.functions import timekeys as tk
 from hourglass.operators import revenue as rv
 from hourglass.operators import rollup as ru
-from hourglass.operators.joins import bounded_broadcast
 from hourglass.plans.common import HOURLY_FACT_SQL, hourly_fact, table
-from hourglass.plans.rollups import publish
+from hourglass.plans.rollups import publish, refresh_days_and_months
 from hourglass.session import scratch_database
 from hourglass.sinks.partitions import overwrite_dynamic_partitions
 
@@ -37,7 +36,7 @@ def restated_partitions(fact: DataFrame, restatements: DataFrame, keep_unrestate
     """Every fact row of each UTC hour holding a restated row, restatements applied."""
     applied = rv.restate(fact, restatements, keep_unrestated=True)
     hours = applied.where("restated").select("utc_date_sid", "utc_hour_sid").distinct()
-    touched = applied.join(bounded_broadcast(hours), ["utc_date_sid", "utc_hour_sid"], "left_semi")
+    touched = applied.join(hours, ["utc_date_sid", "utc_hour_sid"], "left_semi")
     return touched if keep_unrestated else touched.where("restated")
 
 
@@ -54,7 +53,7 @@ def revenue_restatement(spark: SparkSession, tables_dir: str, keep_unrestated: b
     ).select(*RESTATEMENT_COLUMNS).checkpoint(eager=True)
     overwrite_dynamic_partitions(rewritten, fact_table)
     hours = rewritten.select("utc_date_sid", "utc_hour_sid").distinct()
-    return spark.table(fact_table).join(bounded_broadcast(hours), ["utc_date_sid", "utc_hour_sid"], "left_semi").select(*RESTATEMENT_COLUMNS)
+    return spark.table(fact_table).join(hours, ["utc_date_sid", "utc_hour_sid"], "left_semi").select(*RESTATEMENT_COLUMNS)
 
 
 LATEST_RESTATEMENT_SQL = """
@@ -91,16 +90,14 @@ RESTATED_DAILY_COLUMNS = ("utc_date_sid", *ru.ROLLUP_KEYS, "tot_publisher_revenu
 def restated_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recompute UTC daily revenue totals of the days restatements touched."""
     fact = hourly_fact(spark, tables_dir)
-    applied = rv.restate(fact, table(spark, tables_dir, "revenue_restatements"))
-    days = applied.where("restated").select("utc_date_sid").distinct()
-    touched = applied.join(bounded_broadcast(days), "utc_date_sid", "left_semi")
+    restatements = table(spark, tables_dir, "revenue_restatements")
+    # Which days are touched is known from ids alone, without restating any row.
+    days = fact.select("record_id", "utc_date_sid").join(restatements.select("record_id"), "record_id", "left_semi").select("utc_date_sid").distinct()
     measures = ["tot_publisher_revenue", "tot_network_revenue", "tot_publisher_cpd_revenue",
                 "tot_network_cpd_revenue", "tot_spend"]
-    daily = ru.rollup_utc_day(touched.select("interval_start", *ru.ROLLUP_KEYS, *measures), measures=measures)
+    applied = rv.restate(fact, restatements).select("interval_start", "utc_date_sid", "utc_month_sid", *ru.ROLLUP_KEYS, *measures)
     db = scratch_database(spark, "restated_rollup")
-    written = publish(daily, f"{db}.utc_daily_revenue", ["utc_date_sid"])
-    publish(ru.rollup_utc_month(written), f"{db}.utc_monthly_revenue", ["utc_month_sid"])
-    return written.select(*RESTATED_DAILY_COLUMNS)
+    return refresh_days_and_months(applied, days.checkpoint(eager=True), measures, db, "revenue").select(*RESTATED_DAILY_COLUMNS)
 
 
 RESTATED_DAILY_ROLLUP_SQL = HOURLY_FACT_SQL + LATEST_RESTATEMENT_SQL + """
@@ -198,7 +195,7 @@ def advertiser_zones(advertisers: DataFrame) -> DataFrame:
 def advertiser_local_daily_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily traffic spend per advertiser on the advertiser's own clock."""
     traffic = traffic_rows(hourly_fact(spark, tables_dir)).where(F.col("advertiser_account_nk").isNotNull())
-    zones = bounded_broadcast(advertiser_zones(table(spark, tables_dir, "advertisers")))
+    zones = advertiser_zones(table(spark, tables_dir, "advertisers"))
     zoned = traffic.join(zones, "advertiser_account_nk", "left").withColumn(
         "advertiser_timezone", tk.zone_or_utc("_zone")
     )

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourglass.operators import rollup as ru
+from hourglass.operators.quality import blocked_days
 from hourglass.operators.schema import validate_schema
-from hourglass.plans.common import HOURLY_FACT_SQL, hourly_fact, table
+from hourglass.functions import timekeys as tk
+from hourglass.plans.common import HOURLY_FACT_SQL, chosen_datasets, hourly_fact, table
 from hourglass.session import scratch_database
 from hourglass.sinks.partitions import create_table, overwrite_dynamic_partitions
 
@@ -152,30 +154,41 @@ GROUP BY ALL
 """
 
 
+def load_ready_days(fact: DataFrame, checks: DataFrame, target: str) -> DataFrame:
+    """Roll up the UTC days on which every check passed; blocked days keep what ``target`` has."""
+    open_days = checks.select("utc_date_sid").distinct().join(blocked_days(checks), "utc_date_sid", "left_anti")
+    ready = fact.join(open_days, "utc_date_sid", "left_semi")
+    return publish(ru.rollup_utc_day(ready.select("interval_start", *ru.ROLLUP_KEYS, *FACT_MEASURES)), target, ["utc_date_sid"])
+
+
 def late_rollup_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recompute only the UTC days (and their months) holding republished hours.
 
-    Republished hours are interval starts where some feed's chosen dataset
-    has a revision above 1.  Only those days' fact rows are re-aggregated;
-    their day partitions and the month partitions holding them are rewritten.
+    Republished hours are interval starts where some feed's chosen dataset has a
+    revision above 1, with or without rows.  Their day partitions are rewritten, and so
+    are the months that hold them, each summed from all of its days.
     """
-    fact = hourly_fact(spark, tables_dir)
-    days = (
-        fact.where(F.col("revision") > 1)
-        .select(F.col("utc_date_sid").alias("_day"))
-        .distinct()
-    )
-    touched = fact.join(F.broadcast(days), fact["utc_date_sid"] == days["_day"], "left_semi")
-    daily = ru.rollup_utc_day(touched.select("interval_start", *ru.ROLLUP_KEYS, *FACT_MEASURES))
-    db = scratch_database(spark, "late_rollup")
-    written = publish(daily, f"{db}.utc_daily", ["utc_date_sid"])
-    # Months holding a refreshed day are recomputed from the daily table.
-    publish(ru.rollup_utc_month(written), f"{db}.utc_monthly", ["utc_month_sid"])
-    return written.drop("utc_rollup_date")
+    republished = chosen_datasets(spark, tables_dir).where(F.col("revision") > 1)
+    days = republished.select(tk.date_sid("start_timestamp").alias("utc_date_sid")).distinct()
+    fact = hourly_fact(spark, tables_dir).select("interval_start", "utc_date_sid", "utc_month_sid", *ru.ROLLUP_KEYS, *FACT_MEASURES)
+    return refresh_days_and_months(fact, days, list(FACT_MEASURES), scratch_database(spark, "late_rollup"), "utc").drop("utc_rollup_date")
+
+
+def refresh_days_and_months(fact: DataFrame, days: DataFrame, measures: list[str], db: str, label: str) -> DataFrame:
+    """Rewrite the UTC day partitions ``days`` and the months holding them; returns those days' totals.
+
+    ``fact`` is read once: the days of all touched months are totalled, kept, and then
+    written as days where they are asked for and summed to months as a whole.
+    """
+    months = days.select((F.floor(F.col("utc_date_sid") / 100) * 100 + 1).cast("int").alias("utc_month_sid")).distinct()
+    totals = ru.rollup_utc_day(fact.join(months, "utc_month_sid", "left_semi").drop("utc_date_sid", "utc_month_sid"), measures=measures)
+    totals = totals.checkpoint(eager=True)
+    publish(ru.rollup_utc_month(totals), f"{db}.{label}_monthly", ["utc_month_sid"])
+    return publish(totals.join(days, "utc_date_sid", "left_semi").select(*totals.columns), f"{db}.{label}_daily", ["utc_date_sid"])
 
 
 LATE_ROLLUP_REFRESH_SQL = HOURLY_FACT_SQL + f"""
-, days AS (SELECT DISTINCT CAST(interval_start AS DATE) AS d FROM fact WHERE revision > 1)
+, days AS (SELECT DISTINCT CAST(start_timestamp AS DATE) AS d FROM chosen WHERE revision > 1)
 SELECT CAST(strftime(interval_start, '%Y%m%d') AS INTEGER) AS utc_date_sid,
        platform_id, ad_unit_nk, advertiser_account_nk, currency, {MEASURE_SUMS_SQL}
 FROM fact WHERE CAST(interval_start AS DATE) IN (SELECT d FROM days)
@@ -221,8 +234,10 @@ def hour_day_month_consistency(spark: SparkSession, tables_dir: str) -> DataFram
     fact = hourly_fact(spark, tables_dir)
     slim = fact.select("interval_start", "utc_month_sid", *ru.ROLLUP_KEYS, "tot_impressions", "tot_spend")
     slim = slim.withColumn("tot_rowcount", F.lit(1).cast("long"))
-    daily = ru.rollup_utc_day(slim.drop("utc_month_sid"))
-    monthly = ru.rollup_utc_month(daily)
+    # Each level is read back from its table, so that what was stored is compared.
+    db = scratch_database(spark, "consistency")
+    daily = publish(ru.rollup_utc_day(slim.drop("utc_month_sid")), f"{db}.utc_daily", ["utc_date_sid"])
+    monthly = publish(ru.rollup_utc_month(daily), f"{db}.utc_monthly", ["utc_month_sid"])
 
     def totals(df: DataFrame, month_col, level: str) -> DataFrame:
         agg = df.groupBy(month_col.alias("utc_month_sid")).agg(
@@ -232,8 +247,6 @@ def hour_day_month_consistency(spark: SparkSession, tables_dir: str) -> DataFram
         )
         return agg.unpivot("utc_month_sid", ["rowcount", "tot_impressions", "tot_spend"], "metric", level)
 
-    from hourglass.functions import timekeys as tk
-
     hourly = totals(slim, F.col("utc_month_sid"), "hourly_total")
     day_tot = totals(daily, tk.month_sid("utc_rollup_date"), "daily_total")
     month_tot = totals(monthly, F.col("utc_month_sid"), "monthly_total")

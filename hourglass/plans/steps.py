@@ -10,7 +10,6 @@ from hourglass.operators import datasets as ds
 from hourglass.operators import revenue as rv
 from hourglass.operators import rollup as ru
 from hourglass.operators.facts import assign_keys
-from hourglass.operators.joins import bounded_broadcast
 from hourglass.operators.steps import Hooks, SqlStep, run_sql_steps, run_with_hooks, transform_sql
 from hourglass.plans.common import hourly_fact, table
 from hourglass.session import scratch_database
@@ -126,55 +125,11 @@ def daily_revenue_adjustment(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def hour_states(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Source and target hour-state tables derived from the manifest, ledger and restatements.
+def fact_sync_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label each fact's changed hours reload, restate or reload_restate.
 
-    Source: what the feeds hold now.  Target: what the warehouse has loaded,
-    per the ledger.
+    Compares the hour states kept at the source with those kept here.
     """
-    manifest = table(spark, tables_dir, "feed_datasets")
-    ledger = table(spark, tables_dir, "load_ledger")
-    chosen = ds.latest_revisions(manifest)
-    owed_ids = ds.owed_datasets(chosen, ledger).select("dataset_id").withColumn("_owed", F.lit(1))
-    traffic = F.col("feed_name").startswith("imp_traffic")
-    conv = F.col("feed_name").startswith("imp_conv")
-    src = chosen.join(owed_ids, "dataset_id", "left").withColumn("_owed", F.coalesce("_owed", F.lit(0)))
-    restated_hours = (
-        hourly_fact(spark, tables_dir)
-        .join(table(spark, tables_dir, "revenue_restatements").select("record_id").distinct(), "record_id", "left_semi")
-        .select(F.col("interval_start").alias("rs_utc_hour"))
-        .distinct()
-        .withColumn("needs_rs_run", F.lit(1))
-    )
-    source = src.groupBy(F.col("start_timestamp").alias("rs_utc_hour")).agg(
-        F.max(F.when(traffic & (F.col("record_count") > 0), 1).otherwise(0)).alias("has_traffic"),
-        F.max(F.when(conv & (F.col("record_count") > 0), 1).otherwise(0)).alias("has_conv"),
-        F.max("_owed").alias("new_input_data"),
-        F.max("_owed").alias("new_rollup_data"),
-        F.max(F.when((F.col("revision") > 1) & (F.col("_owed") == 1), 1).otherwise(0)).alias("republishing_data"),
-    )
-    source = source.join(bounded_broadcast(restated_hours), "rs_utc_hour", "left").withColumn(
-        "needs_rs_run", F.coalesce("needs_rs_run", F.lit(0))
-    ).select("rs_utc_hour", "new_input_data", "has_traffic", "has_conv", "needs_rs_run", "new_rollup_data", "republishing_data")
-    done = ledger.where(F.col("load_end").isNotNull())
-    target = done.groupBy(F.col("interval_start").alias("rs_utc_hour")).agg(
-        F.lit(0).alias("new_input_data"),
-        F.max(F.when(traffic & (F.col("record_count") > 0), 1).otherwise(0)).alias("has_traffic"),
-        F.max(F.when(conv & (F.col("record_count") > 0), 1).otherwise(0)).alias("has_conv"),
-        F.lit(0).alias("needs_rs_run"),
-        F.lit(0).alias("new_rollup_data"),
-        F.lit(0).alias("republishing_data"),
-    )
-    return source, target
-
-
-def fact_sync_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Label each changed hour reload, restate or reload_restate by comparing hour states."""
-    source, target = hour_states(spark, tables_dir)
-    plan = rv.sync_actions(source, target)
-    db = scratch_database(spark, "sync_plan")
-    from hourglass.sinks.partitions import append_partitions, create_table
-
-    create_table(spark, f"{db}.sync_plan", plan.schema)
-    append_partitions(plan, f"{db}.sync_plan")
-    return spark.table(f"{db}.sync_plan")
+    states = table(spark, tables_dir, "hour_state")
+    source, target = (states.where(F.col("side") == side).drop("side") for side in ("source", "target"))
+    return rv.sync_actions(source, target)

@@ -67,6 +67,23 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/hourglass-work/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def job_database(spark: SparkSession, label: str, database: str | None = None) -> str:
+    """The database a job keeps its tables in.
+
+    A named one is created if it doesn't exist and used again by later runs, which go on
+    from its tables; without a name the job gets a new one.
+    """
+    if database is None:
+        return scratch_database(spark, label)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    return database
+
+
+def database_folder(spark: SparkSession, database: str, label: str) -> str:
+    """A folder beside a database's tables, the same for every run of a job."""
+    return f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/_{label}"
+
+
 def scratch_database(spark: SparkSession, label: str) -> str:
     """Create a fresh catalog database stored under the checkpoint root."""
     name = f"hg_{label}_{uuid.uuid4().hex[:10]}"

@@ -226,7 +226,6 @@ def size_output_files(
     """
     from pyspark.sql import Window
 
-    from hourglass.operators.joins import bounded_broadcast
     from hourglass.operators.positions import group_positions
 
     target_map = F.create_map(*[x for k, v in targets.items() for x in (F.lit(k), F.lit(int(v)))])
@@ -245,7 +244,7 @@ def size_output_files(
         ).cast("int"),
     ).select(partition_col, "_files", "_first_slot")
     total = slots.agg(F.sum("_files")).first()[0] or 1
-    dealt = positioned.join(bounded_broadcast(slots), partition_col).withColumn(
+    dealt = positioned.join(slots, partition_col).withColumn(
         "_slot", (F.col("_first_slot") + F.pmod(F.col("_position"), F.col("_files"))).cast("int")
     )
     return dealt.repartitionById(int(total), F.col("_slot")).drop("_files", "_first_slot", "_slot", "_position")

@@ -182,6 +182,15 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_as_declared(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read a table with the columns and types that its own files declare.
+
+    For copies and schema comparisons, where a column added at the source must arrive.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return spark.read.parquet(table_path(tables_dir, name))
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table from ``tables_dir`` under its declared schema.
 

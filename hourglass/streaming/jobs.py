@@ -11,12 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hourglass.operators import datasets as ds
 from hourglass.operators import logs as lg
+from hourglass.operators.dimensions import upsert as merge
 from hourglass.operators.facts import stamp_time_keys
 from hourglass.plans.common import HOURLY_FACT_SQL
-from hourglass.session import scratch_database, scratch_path
+from hourglass.session import database_folder, job_database
 from hourglass.sinks.partitions import append_partitions, create_table, replace_table
 from hourglass.sources.tables import SCHEMAS, table_path
 
@@ -26,18 +28,15 @@ FROM load_ledger WHERE load_end IS NOT NULL GROUP BY feed_name
 """
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A table's files arriving in ``tables_dir`` as a stream, under its declared schema.
+def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 100, like: str | None = None) -> DataFrame:
+    """A table's files as a stream, under the schema declared for ``like`` or its own name.
 
-    Files named ``<name>*.parquet`` are picked up in arrival order, at most
-    ``files_per_batch`` per micro-batch.
+    The table is one file or a folder to which files are added; at most
+    ``files_per_batch`` of them make a micro-batch.
     """
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .parquet(tables_dir)
-    )
+    reader = spark.readStream.schema(SCHEMAS[like or name]).option("maxFilesPerTrigger", files_per_batch)
+    # As a pattern, the path may name a file; a plain path must be a folder.
+    return reader.parquet(table_path(tables_dir, name).removesuffix("t") + "[t]")
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -55,15 +54,26 @@ def append_new(batch: DataFrame, target: str, keys: list[str]) -> None:
     append_partitions(new, target)
 
 
-def load_progress_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep each feed's load high-water mark current from the ledger stream."""
-    db = scratch_database(spark, "progress")
+def put_rows(batch: DataFrame, target: str, keys: list[str]) -> None:
+    """Add rows to a small table, each in place of the row that had its key."""
+    spark = batch.sparkSession
+    merged = merge(spark.table(target), batch.dropDuplicates(keys), keys)
+    replace_table(merged, target, database_folder(spark, target.partition(".")[0], "versions"))
+
+
+def load_progress_stream(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """Keep each feed's load high-water mark current from the ledger stream.
+
+    Here and in the other streams, a run with the same ``database`` goes on where the
+    last one stopped.
+    """
+    db = job_database(spark, "progress", database)
     finished = f"{db}.finished_loads"
     cols = ["feed_name", "dataset_id", "interval_start", "serial"]
     create_table(spark, finished, _fields(cols, "load_ledger"))
     ledger = stream_table(spark, tables_dir, "load_ledger")
     done = ledger.where(F.col("load_end").isNotNull()).select(*cols)
-    _run(done.writeStream.foreachBatch(lambda b, _: append_new(b, finished, cols)), scratch_path(spark, "progress_ckpt"))
+    _run(done.writeStream.foreachBatch(lambda b, _: append_new(b, finished, cols)), database_folder(spark, db, "progress"))
     return spark.table(finished).groupBy("feed_name").agg(
         F.max("interval_start").alias("mark"),
         F.count_distinct("dataset_id").alias("datasets_loaded"),
@@ -72,8 +82,6 @@ def load_progress_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _fields(cols: list[str], name: str):
-    from pyspark.sql import types as T
-
     return T.StructType([SCHEMAS[name][c] for c in cols])
 
 
@@ -83,7 +91,7 @@ STREAM_MEASURES = (
 )
 
 
-def streaming_hourly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_hourly_rollup(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     """Hourly totals per feed and tenant, kept current while records stream in.
 
     The stream keeps running totals per (dataset, tenant) in the state store
@@ -91,29 +99,28 @@ def streaming_hourly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     only the chosen publication's totals, so a newer revision replaces the
     earlier one.  Late event times count in their dataset's hour.
     """
-    db = scratch_database(spark, "stream_rollup")
+    db = job_database(spark, "stream_rollup", database)
     totals = f"{db}.dataset_totals"
     records = stream_table(spark, tables_dir, "feed_records")
     running = records.groupBy("dataset_id", "platform_id").agg(
         F.count(F.lit(1)).alias("row_count"), *[F.sum(m).alias(m) for m in STREAM_MEASURES]
     )
-    root = scratch_path(spark, "stream_rollup_tables")
+    root = database_folder(spark, db, "versions")
 
     def upsert(batch: DataFrame, _epoch: int) -> None:
-        from hourglass.operators.dimensions import upsert as merge
-
         if not spark.catalog.tableExists(totals):
             replace_table(batch, totals, root)
             return
         merged = merge(spark.table(totals), batch, ["dataset_id", "platform_id"]).checkpoint(eager=True)
         replace_table(merged, totals, root)
 
-    _run(running.writeStream.outputMode("update").foreachBatch(upsert), scratch_path(spark, "stream_rollup_ckpt"))
+    _run(running.writeStream.outputMode("update").foreachBatch(upsert), database_folder(spark, db, "rollup_progress"))
     chosen = ds.latest_revisions(_static(spark, tables_dir, "feed_datasets"))
     hours = stamp_time_keys(chosen.select("dataset_id", "feed_name", F.col("start_timestamp").alias("interval_start")))
     joined = spark.table(totals).join(hours, "dataset_id")
     return joined.groupBy("feed_name", "utc_datehour_sid", "platform_id").agg(
-        F.sum("row_count").cast("long").alias("row_count"), *[F.sum(m).alias(m) for m in STREAM_MEASURES]
+        F.sum("row_count").cast("long").alias("row_count"),
+        *[F.sum(m).cast("decimal(28,6)" if isinstance(SCHEMAS["feed_records"][m].dataType, T.DecimalType) else "long").alias(m) for m in STREAM_MEASURES],
     )
 
 
@@ -125,59 +132,56 @@ FEED_STREAM_COLUMNS = ("feed_name", "dataset_id", "record_id", "utc_date_sid", "
                        *STREAM_MEASURES)
 
 
-def feed_load_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feed_load_stream(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     """The hourly fact load driven by a stream of arriving manifest entries.
 
-    Each micro-batch adds its entries to the warehouse's manifest table, then
+    Each micro-batch puts its entries into the warehouse's manifest table, where an entry
+    listed before takes its new status, and then
     loads every chosen publication the ledger lacks, replacing that feed's
     rows for the hour.  Publications are loaded once across restarts because
     the ledger, written after the rows, is checked first.
     """
     from hourglass.plans.loads import _warehouse, load_datasets
 
-    wh = _warehouse(spark, "feed_stream")
-    manifest_table = f"{wh['fact'].split('.')[0]}.feed_manifest"
+    wh = _warehouse(spark, "feed_stream", database)
+    db = wh["fact"].partition(".")[0]
+    manifest_table = f"{db}.feed_manifest"
     create_table(spark, manifest_table, SCHEMAS["feed_datasets"])
     records = _static(spark, tables_dir, "feed_records")
 
     def load(batch: DataFrame, _epoch: int) -> None:
-        append_new(batch, manifest_table, ["dataset_id"])
+        put_rows(batch, manifest_table, ["dataset_id"])
         manifest = spark.table(manifest_table)
         owed = ds.owed_datasets(ds.latest_revisions(manifest), spark.table(wh["ledger"]))
         load_datasets(spark, owed.drop("revisions_seen"), records, wh["fact"], wh["ledger"], "feed_load_stream")
 
     arriving = stream_table(spark, tables_dir, "feed_datasets")
-    _run(arriving.writeStream.foreachBatch(load), scratch_path(spark, "feed_stream_ckpt"))
+    _run(arriving.writeStream.foreachBatch(load), database_folder(spark, db, "feed_progress"))
     return spark.table(wh["fact"]).select(*FEED_STREAM_COLUMNS)
 
 
-def log_error_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Error records of newly closed log files, each reported once across runs."""
-    db = scratch_database(spark, "log_tail")
-    reported = f"{db}.reported_errors"
-    from pyspark.sql import types as T
-
-    create_table(
-        spark,
-        reported,
-        T.StructType(
-            [
-                T.StructField("file_name", T.StringType()),
-                T.StructField("line_no", T.LongType()),
-                T.StructField("logged_at", T.TimestampNTZType()),
-                T.StructField("message", T.StringType()),
-            ]
-        ),
-    )
-    lines = stream_table(spark, tables_dir, "job_log_lines")
-    checkpoint = scratch_path(spark, "log_tail_ckpt")
+ERROR_SCHEMA = "file_name string, line_no long, logged_at timestamp_ntz, message string"
+
+
+def log_error_tail(spark: SparkSession, tables_dir: str, database: str | None = None, log_table: str = "job_log_lines") -> DataFrame:
+    """Error records of job logs, each reported once across runs.
+
+    A log file can arrive in parts or grow between runs.  Its lines are kept, and when new
+    ones come its records are read again as a whole, so that a record whose end was missing
+    is completed in its place.
+    """
+    db = job_database(spark, "log_tail", database)
+    lines, reported = f"{db}.log_lines", f"{db}.reported_errors"
+    create_table(spark, lines, SCHEMAS["job_log_lines"])
+    create_table(spark, reported, T.StructType.fromDDL(ERROR_SCHEMA))
 
     def report(batch: DataFrame, _epoch: int) -> None:
-        append_new(lg.error_records(batch), reported, ["file_name", "line_no"])
+        append_new(batch, lines, ["file_name", "line_no"])
+        grown = spark.table(lines).join(batch.select("file_name").distinct(), "file_name", "left_semi")
+        put_rows(lg.error_records(grown), reported, ["file_name", "line_no"])
 
-    _run(lines.writeStream.foreachBatch(report), checkpoint)
-    # A second run from the same checkpoint sees no new files and adds nothing.
-    _run(lines.writeStream.foreachBatch(report), checkpoint)
+    arriving = stream_table(spark, tables_dir, log_table, like="job_log_lines")
+    _run(arriving.writeStream.foreachBatch(report), database_folder(spark, db, f"{log_table}_progress"))
     return spark.table(reported)
 
 
