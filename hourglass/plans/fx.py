@@ -99,3 +99,39 @@ SELECT CAST(strftime(days.d, '%Y%m%d') AS INTEGER) AS date_sid, CAST(coalesce(pe
 FROM days LEFT JOIN per ON days.d = per.d
 WHERE coalesce(per.n, 0) <> (SELECT nb * nb FROM nb)
 """
+
+
+def fx_monthly_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average and closing rate of each currency pair per finished month, straight from daily quotes.
+
+    A pair has one rate a day, its latest quote, so a file delivered again counts once.  A
+    month is finished once its last calendar day has quotes; each month is one partition,
+    which alone is replaced when one of its days comes again.
+    """
+    quotes = table(spark, tables_dir, "fx_quotes").withColumn("day", file_day(F.col("file_name"))).where("day IS NOT NULL")
+    rate = F.trim("exchange_rate").try_cast("double")
+    finite = quotes.withColumn("rate", rate).where("rate IS NOT NULL AND NOT isnan(rate) AND abs(rate) < double('Infinity')")
+    daily = finite.groupBy("base", "currency", "day").agg(F.max(F.struct("last_updated", "rate")).alias("latest"))
+    finished = quotes.where("day = last_day(day)").select(tk.month_sid("day").alias("utc_month_sid")).distinct()
+    monthly = (
+        daily.withColumn("utc_month_sid", tk.month_sid("day"))
+        .join(finished, "utc_month_sid", "left_semi")
+        .groupBy("utc_month_sid", "base", "currency")
+        .agg(F.count("*").alias("day_count"), F.avg("latest.rate").alias("avg_rate"), F.max_by("latest.rate", "day").alias("closing_rate"))
+    )
+    return publish(monthly, f"{scratch_database(spark, 'fx_months')}.monthly_rates", ["utc_month_sid"])
+
+
+FX_MONTHLY_RATES_SQL = r"""
+WITH q AS (
+    SELECT base, currency, last_updated, TRY_CAST(trim(exchange_rate) AS DOUBLE) AS rate,
+           CAST(strptime(regexp_extract(file_name, '^fx-(\d{8})-', 1), '%Y%m%d') AS DATE) AS day
+    FROM fx_quotes
+), daily AS (
+    SELECT base, currency, day, arg_max(rate, (last_updated, rate)) AS rate
+    FROM q WHERE isfinite(rate) GROUP BY ALL
+)
+SELECT CAST(strftime(day, '%Y%m01') AS INTEGER) AS utc_month_sid, base, currency,
+       count(*) AS day_count, avg(rate) AS avg_rate, arg_max(rate, day) AS closing_rate
+FROM daily WHERE last_day(day) IN (SELECT day FROM q) GROUP BY ALL
+"""

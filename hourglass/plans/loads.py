@@ -330,3 +330,58 @@ WHERE CASE WHEN starts_with(rfeed, 'imp_traffic_')
            THEN coalesce(tot_view_conversions, 0) + coalesce(tot_click_conversions, 0) > 0
            ELSE coalesce(tot_view_conversions, 0) + coalesce(tot_click_conversions, 0) = 0 END
 """
+
+
+def date_range_reload(
+    spark: SparkSession, tables_dir: str, first_day: str = "2024-03-20", last_day: str = "2024-03-31", database: str | None = None
+) -> DataFrame:
+    """Load a range of UTC days again, loaded before or not, and leave all other hours as they are.
+
+    Returns each feed hour's dataset after the run, whether it was loaded just now, and its
+    rows and spend.  An hour without a loadable publication keeps what it holds.
+    """
+    wh = _warehouse(spark, "reload", database)
+    manifest, records = table(spark, tables_dir, "feed_datasets"), table(spark, tables_dir, "feed_records")
+    if spark.table(wh["ledger"]).isEmpty():
+        append_partitions(table(spark, tables_dir, "load_ledger"), wh["ledger"])
+        rows = _fact_rows(records, manifest.join(_held(spark.table(wh["ledger"])), "dataset_id", "left_semi"))
+        overwrite_dynamic_partitions(assign_keys(rows, current_max=0).select(*LOADED_FACT_COLUMNS), wh["fact"])
+    held = _held(spark.table(wh["ledger"])).checkpoint(eager=True)
+    wanted = F.to_date("start_timestamp").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
+    asked = ds.latest_revisions(manifest).where(wanted)
+    load_datasets(spark, asked, records, wh["fact"], wh["ledger"], "date_range_reload")
+    days = asked.select(F.lit("day").alias("grain"), tk.date_sid("start_timestamp").alias("period_sid"))
+    months = asked.select(F.lit("month").alias("grain"), tk.month_sid("start_timestamp").alias("period_sid"))
+    refresh_rollups(spark, wh["fact"], days.unionByName(months).distinct(), wh["daily"], wh["monthly"])
+    reloaded = asked.select("feed_name", "start_timestamp", F.col("dataset_id").alias("new_id"))
+    hours = held.join(reloaded, ["feed_name", "start_timestamp"], "full").select(
+        "feed_name", "start_timestamp", F.coalesce("new_id", "dataset_id").alias("dataset_id"), F.col("new_id").isNotNull().alias("reloaded")
+    )
+    totals = spark.table(wh["fact"]).groupBy("dataset_id").agg(F.count("*").alias("row_count"), F.sum("tot_spend").cast("decimal(28,6)").alias("tot_spend"))
+    return hours.join(totals, "dataset_id", "left").select(
+        "feed_name", "start_timestamp", "dataset_id", "reloaded", F.coalesce("row_count", F.lit(0)).alias("row_count"), "tot_spend"
+    )
+
+
+def _held(ledger: DataFrame) -> DataFrame:
+    """Per feed hour, the dataset of the highest serial whose load was finished."""
+    hours = ledger.where("load_end IS NOT NULL").groupBy("feed_name", F.col("interval_start").alias("start_timestamp"))
+    return hours.agg(F.max_by("dataset_id", "serial").alias("dataset_id"))
+
+
+DATE_RANGE_RELOAD_SQL = HOURLY_FACT_SQL + """
+, held AS (
+    SELECT feed_name, interval_start AS start_timestamp, arg_max(dataset_id, serial) AS dataset_id
+    FROM load_ledger WHERE load_end IS NOT NULL GROUP BY ALL
+), asked AS (
+    SELECT feed_name, start_timestamp, dataset_id AS new_id FROM chosen
+    WHERE CAST(start_timestamp AS DATE) BETWEEN DATE '2024-03-20' AND DATE '2024-03-31'
+), hours AS (
+    SELECT feed_name, start_timestamp, coalesce(new_id, dataset_id) AS dataset_id, new_id IS NOT NULL AS reloaded
+    FROM held FULL JOIN asked USING (feed_name, start_timestamp)
+), totals AS (
+    SELECT dataset_id, count(*) AS row_count, sum(tot_spend) AS tot_spend FROM feed_records GROUP BY ALL
+)
+SELECT feed_name, start_timestamp, dataset_id, reloaded, coalesce(row_count, 0) AS row_count, tot_spend
+FROM hours LEFT JOIN totals USING (dataset_id)
+"""

@@ -225,3 +225,51 @@ SELECT advertiser_account_nk,
        sum(tot_clicks) AS tot_clicks, sum(tot_spend) AS tot_spend
 FROM t GROUP BY ALL
 """
+
+
+STATEMENT_MEASURES = ("tot_spend", "tot_publisher_revenue", "tot_network_revenue")
+
+
+def publisher_monthly_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each publisher's revenue per finished month on its own calendar, restatements applied.
+
+    Rows of unknown publishers are left out.  A month is stated once it has ended in the
+    publisher's zone by the end of the latest loaded hour.
+    """
+    fact = hourly_fact(spark, tables_dir).select("record_id", "platform_id", "currency", "interval_start", *STATEMENT_MEASURES)
+    tenants = table(spark, tables_dir, "tenants").select("platform_id", "platform_name", F.coalesce("timezone", F.lit("UTC")).alias("zone"))
+    sums = [F.sum(m).cast("decimal(28,6)").alias(m) for m in STATEMENT_MEASURES]
+    # Hours are totalled first; zones then apply to few rows.
+    hourly = rv.restate(fact, table(spark, tables_dir, "revenue_restatements")).groupBy("platform_id", "currency", "interval_start")
+    hourly = hourly.agg(F.count("*").alias("row_count"), F.count_if("restated").alias("restated_rows"), *sums)
+    month = F.trunc(F.convert_timezone(F.lit("UTC"), "zone", "interval_start"), "month")
+    ended = F.convert_timezone("zone", F.lit("UTC"), F.add_months("month", 1).cast("timestamp_ntz"))
+    cutoff = ru.latest_fact_hour(fact) + F.expr("INTERVAL 1 HOUR")
+    return (
+        hourly.join(tenants, "platform_id")
+        .withColumn("month", month)
+        .where(ended <= cutoff)
+        .groupBy("platform_id", tk.month_sid("month").alias("instance_month_sid"), "currency", "platform_name")
+        .agg(F.sum("row_count").alias("row_count"), F.sum("restated_rows").alias("restated_rows"), *sums)
+    )
+
+
+PUBLISHER_MONTHLY_STATEMENT_SQL = HOURLY_FACT_SQL + """
+, latest AS (
+    SELECT * FROM revenue_restatements
+    QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY restated_at DESC, restatement_id DESC) = 1
+), stated AS (
+    SELECT f.platform_id, t.platform_name, f.currency, l.record_id IS NOT NULL AS restated, coalesce(t.timezone, 'UTC') AS zone,
+           date_trunc('month', timezone(coalesce(t.timezone, 'UTC'), timezone('UTC', f.interval_start))) AS m,
+           CASE WHEN l.record_id IS NULL THEN f.tot_spend ELSE l.tot_spend END AS spend,
+           CASE WHEN l.record_id IS NULL THEN f.tot_publisher_revenue ELSE l.tot_publisher_revenue END AS publisher,
+           CASE WHEN l.record_id IS NULL THEN f.tot_network_revenue ELSE l.tot_network_revenue END AS network
+    FROM fact f JOIN tenants t ON f.platform_id = t.platform_id LEFT JOIN latest l ON f.record_id = l.record_id
+)
+SELECT platform_id, CAST(strftime(m, '%Y%m01') AS INTEGER) AS instance_month_sid, currency, platform_name, count(*) AS row_count,
+       count(*) FILTER (WHERE restated) AS restated_rows, sum(spend) AS tot_spend,
+       sum(publisher) AS tot_publisher_revenue, sum(network) AS tot_network_revenue
+FROM stated
+WHERE timezone('UTC', timezone(zone, CAST(m + INTERVAL 1 MONTH AS TIMESTAMP))) <= (SELECT max(interval_start) + INTERVAL 1 HOUR FROM fact)
+GROUP BY ALL
+"""

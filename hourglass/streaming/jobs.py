@@ -46,6 +46,12 @@ def _run(query_builder, checkpoint: str) -> None:
         raise q.exception()
 
 
+def _written(spark: SparkSession, table: str) -> DataFrame:
+    """A table that a stream wrote to: it does so in a session of its own, so this one's view of the files is renewed."""
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 def append_new(batch: DataFrame, target: str, keys: list[str]) -> None:
     """Append rows whose key the target lacks: replaying a batch adds nothing."""
     spark = batch.sparkSession
@@ -74,7 +80,7 @@ def load_progress_stream(spark: SparkSession, tables_dir: str, database: str | N
     ledger = stream_table(spark, tables_dir, "load_ledger")
     done = ledger.where(F.col("load_end").isNotNull()).select(*cols)
     _run(done.writeStream.foreachBatch(lambda b, _: append_new(b, finished, cols)), database_folder(spark, db, "progress"))
-    return spark.table(finished).groupBy("feed_name").agg(
+    return _written(spark, finished).groupBy("feed_name").agg(
         F.max("interval_start").alias("mark"),
         F.count_distinct("dataset_id").alias("datasets_loaded"),
         F.max("serial").alias("last_serial"),
@@ -111,13 +117,13 @@ def streaming_hourly_rollup(spark: SparkSession, tables_dir: str, database: str
         if not spark.catalog.tableExists(totals):
             replace_table(batch, totals, root)
             return
-        merged = merge(spark.table(totals), batch, ["dataset_id", "platform_id"]).checkpoint(eager=True)
+        merged = merge(batch.sparkSession.table(totals), batch, ["dataset_id", "platform_id"]).checkpoint(eager=True)
         replace_table(merged, totals, root)
 
     _run(running.writeStream.outputMode("update").foreachBatch(upsert), database_folder(spark, db, "rollup_progress"))
     chosen = ds.latest_revisions(_static(spark, tables_dir, "feed_datasets"))
     hours = stamp_time_keys(chosen.select("dataset_id", "feed_name", F.col("start_timestamp").alias("interval_start")))
-    joined = spark.table(totals).join(hours, "dataset_id")
+    joined = _written(spark, totals).join(hours, "dataset_id")
     return joined.groupBy("feed_name", "utc_datehour_sid", "platform_id").agg(
         F.sum("row_count").cast("long").alias("row_count"),
         *[F.sum(m).cast("decimal(28,6)" if isinstance(SCHEMAS["feed_records"][m].dataType, T.DecimalType) else "long").alias(m) for m in STREAM_MEASURES],
@@ -147,17 +153,18 @@ def feed_load_stream(spark: SparkSession, tables_dir: str, database: str | None
     db = wh["fact"].partition(".")[0]
     manifest_table = f"{db}.feed_manifest"
     create_table(spark, manifest_table, SCHEMAS["feed_datasets"])
-    records = _static(spark, tables_dir, "feed_records")
 
     def load(batch: DataFrame, _epoch: int) -> None:
         put_rows(batch, manifest_table, ["dataset_id"])
-        manifest = spark.table(manifest_table)
-        owed = ds.owed_datasets(ds.latest_revisions(manifest), spark.table(wh["ledger"]))
-        load_datasets(spark, owed.drop("revisions_seen"), records, wh["fact"], wh["ledger"], "feed_load_stream")
+        # The stream's own session sees what it has just written.
+        own = batch.sparkSession
+        records = _static(own, tables_dir, "feed_records")
+        owed = ds.owed_datasets(ds.latest_revisions(own.table(manifest_table)), own.table(wh["ledger"]))
+        load_datasets(own, owed.drop("revisions_seen"), records, wh["fact"], wh["ledger"], "feed_load_stream")
 
     arriving = stream_table(spark, tables_dir, "feed_datasets")
     _run(arriving.writeStream.foreachBatch(load), database_folder(spark, db, "feed_progress"))
-    return spark.table(wh["fact"]).select(*FEED_STREAM_COLUMNS)
+    return _written(spark, wh["fact"]).select(*FEED_STREAM_COLUMNS)
 
 
 ERROR_SCHEMA = "file_name string, line_no long, logged_at timestamp_ntz, message string"
@@ -177,12 +184,12 @@ def log_error_tail(spark: SparkSession, tables_dir: str, database: str | None =
 
     def report(batch: DataFrame, _epoch: int) -> None:
         append_new(batch, lines, ["file_name", "line_no"])
-        grown = spark.table(lines).join(batch.select("file_name").distinct(), "file_name", "left_semi")
+        grown = batch.sparkSession.table(lines).join(batch.select("file_name").distinct(), "file_name", "left_semi")
         put_rows(lg.error_records(grown), reported, ["file_name", "line_no"])
 
     arriving = stream_table(spark, tables_dir, log_table, like="job_log_lines")
     _run(arriving.writeStream.foreachBatch(report), database_folder(spark, db, f"{log_table}_progress"))
-    return spark.table(reported)
+    return _written(spark, reported)
 
 
 STREAMING_HOURLY_ROLLUP_SQL = HOURLY_FACT_SQL + """
