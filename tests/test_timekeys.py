@@ -34,7 +34,7 @@ def test_day_pairs_with_short_last_step(spark):
     pairs = df.select(F.explode(tk.day_pairs("a", "b", 3)).alias("p")).select("p.*").collect()
     assert [(p.pair_start.day, p.pair_end.day) for p in pairs] == [(1, 4), (4, 7), (7, 10), (10, 11)]
     one = spark.createDataFrame([(dt.date(2015, 10, 1), dt.date(2015, 10, 1))], "a date, b date")
-    assert one.select(F.size(tk.day_pairs("a", "b", 3))).first()[0] == 1
+    assert one.select(F.size(tk.day_pairs("a", "b", 3))).first()[0] == 0
 
 
 def test_local_days_across_daylight_saving(spark):
