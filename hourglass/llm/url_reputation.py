@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourglass.llm.common import staged
+
 #: Suffixes of two labels under which names are registered; any other suffix is one label.
 TWO_LABEL_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "com.mx", "com.tr", "gov.uk", "org.au", "org.uk")
 
@@ -56,7 +58,7 @@ def _shrunk(level: DataFrame, key: str, parents: DataFrame, parent: str) -> Data
     The prior weight w solves, by moments, var(observed share) = m(1-m)(1/n + 1/(w+1)),
     summed over all keys and kept between 1 and 10,000.
     """
-    known = level.join(parents.select(parent, F.col("share").alias("prior")), parent)
+    known = staged(level.join(parents.select(parent, F.col("share").alias("prior")), parent), f"{key}-outcomes")
     chance = "greatest(prior * (1 - prior), 1e-6)"
     spread = known.agg(
         F.expr(f"sum(pages * (pow(bad / pages - prior, 2) / ({chance}) - 1 / pages)) / sum(pages)").alias("excess")
@@ -77,6 +79,8 @@ def host_reputations(outcomes: DataFrame, deviations: float = 1.645) -> DataFram
     counted = outcomes.select(url_host(F.col("url")).alias("host"), F.col("bad").cast("double").alias("bad"))
     hosts = counted.where("host != '' AND bad IS NOT NULL").groupBy("host").agg(F.sum("bad").alias("bad"), F.count("*").alias("pages"))
     hosts = hosts.withColumns({"domain": _domain(F.col("host")), "suffix": _suffix(F.col("host")), "everything": F.lit(1)})
+    # Every level is summed from the hosts, so these are counted once and kept.
+    hosts = staged(hosts, "hosts")
     sums = [F.sum("bad").alias("bad"), F.sum("pages").alias("pages")]
     everything = hosts.groupBy("everything").agg(F.expr("(sum(bad) + 1) / (sum(pages) + 2)").alias("share"))
     suffixes = _shrunk(hosts.groupBy("suffix", "everything").agg(*sums), "suffix", everything, "everything")
