@@ -16,6 +16,8 @@ from hourglass.llm.common import read, staged
 
 #: 64-bit words of the filter, a power of two; the broadcast filter has at most so many rows.
 FILTER_WORDS = 1 << 20
+#: Parts that the rows of one text are dealt over when they learn which of them stays.
+GROUP_PARTS = 64
 
 
 def text_digest(text: Column) -> Column:
@@ -48,9 +50,12 @@ def exact_duplicates(docs: DataFrame, filter_words: int = FILTER_WORDS) -> DataF
     """
     rows = staged(docs.select("doc_id", text_digest(F.col("text")).alias("digest")), "digests")
     rows = mark_possible_repeats(rows, filter_words)
-    repeated = rows.where("repeats")
-    groups = repeated.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    judged = repeated.join(groups, "digest").select("doc_id", "keep_id", "group_size", "digest")
+    # A text's rows are dealt over parts, so that no task holds all copies of a very common one.
+    repeated = rows.where("repeats").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(GROUP_PARTS)))
+    parts = repeated.groupBy("digest", "part").agg(F.max("doc_id").alias("last"), F.count("*").alias("n"))
+    groups = parts.groupBy("digest").agg(F.max("last").alias("keep_id"), F.sum("n").alias("group_size"))
+    judged = repeated.join(parts.select("digest", "part").join(groups, "digest"), ["digest", "part"])
+    judged = judged.select("doc_id", "keep_id", "group_size", "digest")
     single = rows.where("NOT repeats").select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "digest")
     return judged.unionByName(single).select(
         "doc_id", "keep_id", "group_size", F.expr("doc_id <=> keep_id").alias("kept"), F.col("digest").alias("text_sha256")
