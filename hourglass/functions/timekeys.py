@@ -171,19 +171,3 @@ def retention_days(policy: str) -> int:
         raise ValueError(f"unrecognised retention policy: {policy!r}")
     count, unit = int(match.group(1)), match.group(2)
     return count * (31 if unit.startswith("month") else 1)
-
-
-def retention_cutoff(as_of_date: Column | str, policy: str, key_kind: str = "date") -> Column:
-    """Partition key below which data is expired, at the key's grain.
-
-    ``key_kind`` is ``'date'`` (``yyyyMMdd``), ``'datehour'`` (``yyyyMMdd00``)
-    or ``'month'`` (``yyyyMM01``).
-    """
-    cutoff = F.date_sub(_c(as_of_date), retention_days(policy))
-    if key_kind == "date":
-        return date_sid(cutoff)
-    if key_kind == "datehour":
-        return (date_sid(cutoff) * 100).cast("int")
-    if key_kind == "month":
-        return month_sid(cutoff)
-    raise ValueError(f"unknown key kind {key_kind!r}")

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hourglass.functions import timekeys as tk
 from hourglass.operators.datasets import latest_revisions
@@ -81,13 +80,6 @@ def build_hourly_fact(records: DataFrame, datasets: DataFrame) -> DataFrame:
     return fact.withColumnRenamed("event_time", "utc_timestamp")
 
 
-def backfill_columns(df: DataFrame, target: T.StructType) -> DataFrame:
-    """Add each ``target`` column missing from ``df`` as a NULL of its type."""
-    present = set(df.columns)
-    missing = {f.name: F.lit(None).cast(f.dataType) for f in target.fields if f.name not in present}
-    return df.withColumns(missing) if missing else df
-
-
 def union_schema_versions(frames: list[DataFrame]) -> DataFrame:
     """Union intervals delivered under different feed schemas by column name.
 
@@ -107,16 +99,6 @@ def conversion_total(df: DataFrame) -> Column:
     )
 
 
-def kept_rows_of_partner(partner_rows: DataFrame, republishing_traffic: bool) -> DataFrame:
-    """Rows of the other feed that survive a republish of a shared hour.
-
-    A traffic republish keeps the conversion feed's rows (conversions above
-    0); a conversion republish keeps the traffic feed's rows (sum 0).
-    """
-    total = conversion_total(partner_rows)
-    return partner_rows.where(total > 0 if republishing_traffic else total == 0)
-
-
 def assign_keys(df: DataFrame, current_max: int | None = None, current_min: int | None = None,
                 negative: bool = False, out_col: str = "rowid") -> DataFrame:
     """Give every row a new surrogate key, continuing past the table's keys.

@@ -113,11 +113,9 @@ def archive_partitions(spark: SparkSession, table: str, key: str, cutoff: int) -
             f"CREATE TABLE {archive} ({schema_sql}) USING parquet PARTITIONED BY ({key}) LOCATION '{location}'"
         )
     moving = partition_locations(spark, table).where(F.col(key) < F.lit(cutoff)).collect()
-    for row in moving:
-        spark.sql(
-            f"ALTER TABLE {archive} ADD IF NOT EXISTS PARTITION ({key}={_literal(row[key])}) "
-            f"LOCATION '{row['location']}'"
-        )
+    if moving:
+        specs = " ".join(f"PARTITION ({key}={_literal(row[key])}) LOCATION '{row['location']}'" for row in moving)
+        spark.sql(f"ALTER TABLE {archive} ADD IF NOT EXISTS {specs}")
     drop_partitions(spark, table, key, [row[key] for row in moving])
     spark.sql(f"REFRESH TABLE {archive}")
     return archive
@@ -154,27 +152,30 @@ def orphan_files(spark: SparkSession, table: str, grace: dt.timedelta, as_of: dt
 
 
 def refresh_statistics(spark: SparkSession, table: str, newest_first: int | None = None) -> list[tuple]:
-    """Compute missing planner statistics: partitions newest first, then columns.
+    """Compute planner statistics where they are missing: partitions newest first, then columns.
 
-    Returns (table, partition, action) for each statistics computation run.
+    Returns (table, partition or column, action) for everything computed; a table with
+    all its statistics gives none.  If every partition lacks them, one statement serves all.
     """
-    done = []
     parts = partition_columns(spark, table)
+    done = []
     if parts:
-        values = sorted(
-            {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}, reverse=True
-        )
-        if newest_first:
-            values = values[:newest_first]
-        for spec in values:
-            kv = dict(p.split("=", 1) for p in spec.split("/"))
-            part = ", ".join(f"{k}={_literal(v)}" for k, v in kv.items())
-            described = spark.sql(f"DESCRIBE TABLE EXTENDED {table} PARTITION ({part})").collect()
-            if any(r[0] == "Partition Statistics" for r in described):
-                continue
-            spark.sql(f"ANALYZE TABLE {table} PARTITION ({part}) COMPUTE STATISTICS")
-            done.append((table, spec, "partition"))
-    cols = [f.name for f in spark.table(table).schema.fields if f.name not in parts]
-    spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR COLUMNS {', '.join(cols)}")
-    done.append((table, None, "columns"))
-    return done
+        specs = sorted({r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}, reverse=True)
+        clauses = {
+            spec: ", ".join(f"{k}={_literal(v)}" for k, v in (p.split("=", 1) for p in spec.split("/")))
+            for spec in specs[:newest_first]
+        }
+        missing = [spec for spec, clause in clauses.items() if not _described(spark, f"{table} PARTITION ({clause})").get("Partition Statistics")]
+        at_once = [", ".join(parts)] if missing and len(missing) == len(specs) else [clauses[spec] for spec in missing]
+        for clause in at_once:
+            spark.sql(f"ANALYZE TABLE {table} PARTITION ({clause}) COMPUTE STATISTICS")
+        done += [(table, spec, "partition") for spec in missing]
+    columns = [f.name for f in spark.table(table).schema.fields if f.name not in parts]
+    bare = [c for c in columns if _described(spark, f"{table} `{c}`").get("distinct_count", "NULL") == "NULL"]
+    if bare:
+        spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR COLUMNS {', '.join(f'`{c}`' for c in bare)}")
+    return done + [(table, c, "column") for c in bare]
+
+
+def _described(spark: SparkSession, what: str) -> dict[str, str]:
+    return {row[0]: row[1] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {what}").collect()}

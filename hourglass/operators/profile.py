@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Relative standard deviation for HyperLogLog++ distinct estimates.  At 1% the
-# estimate stays within 5% with overwhelming probability, for a few kilobytes
-# of state per column and task.
-APPROX_RSD = 0.01
+# Base-2 logarithm of a distinct-count sketch's size.  At 14 its standard error is
+# below 1%, so an estimate stays within 5% with overwhelming probability.
+SKETCH_LOG_SIZE = 14
 
 
 def profile_text_columns(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -36,25 +35,23 @@ def profile_text_columns(df: DataFrame, columns: list[str] | None = None) -> Dat
     return stats
 
 
-def approximate_stats(df: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approximate_stats(df: DataFrame) -> DataFrame:
     """Per column: approximate distinct non-NULL count and exact NULL count.
 
-    Cells are unpivoted to (column, value as text) so a single HyperLogLog++
-    aggregate serves every column; text keeps distinct values distinct within
-    a column.  Estimates and counts are partial aggregates combined across
-    tasks: one scan and a shuffle of one sketch per column and task.
+    One aggregate over the rows as they are keeps a sketch and a counter for every
+    column; tasks pass on only these.
     """
-    cells = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                for c in df.columns
-            ]
-        )
-    )
-    long = df.select(cells.alias("cell")).select("cell.column_name", "cell.value")
-    stats = long.groupBy("column_name").agg(
-        F.approx_count_distinct("value", rsd).cast("double").alias("approx_distinct"),
-        F.count_if(F.col("value").isNull()).cast("long").alias("null_count"),
+    cells = [F.col(f"`{c}`") for c in df.columns]
+    totals = df.agg(
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(c.cast("string"), F.lit(SKETCH_LOG_SIZE))).alias(f"d{i}") for i, c in enumerate(cells)],
+        *[F.count_if(c.isNull()).alias(f"n{i}") for i, c in enumerate(cells)],
     )
-    return stats
+    rows = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.coalesce(F.col(f"d{i}"), F.lit(0)).cast("double").alias("approx_distinct"),
+            F.col(f"n{i}").cast("long").alias("null_count"),
+        )
+        for i, name in enumerate(df.columns)
+    ]
+    return totals.select(F.inline(F.array(*rows)))

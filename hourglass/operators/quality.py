@@ -63,6 +63,22 @@ def count_check(check_id: str, priority: int, value: Column | DataFrame) -> Data
     )
 
 
+def repeated_rows(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows that occur once, and one row with its number of ``copies`` for each that occurs more often.
+
+    Copies are equal in every column.  Only rows whose ``keys`` repeat are compared as a
+    whole; all others never shuffle with their wide columns.
+    """
+    again = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    again = again.select(*[F.col(k).alias(f"_{k}") for k in keys])
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    sets = rows.join(again, same, "left_semi").groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
+    once = rows.join(again, same, "left_anti").unionByName(sets.where(F.col("copies") == 1).drop("copies"))
+    return once, sets.where(F.col("copies") > 1)
+
+
 def run_checks(checks: list[Check]) -> DataFrame:
     """Evaluate every check in one plan: check_id, priority, check_value, failed.
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourglass.operators.facts import union_schema_versions
@@ -50,7 +49,3 @@ def read_across_schema_versions(frames: list[DataFrame], columns: list[str]) ->
 def normalize_external_columns(df: DataFrame) -> DataFrame:
     """Lower-case names, dots to underscores, dates to midnight timestamps."""
     return normalize_columns(df)
-
-
-def with_schema_version(fact: DataFrame, version: int) -> DataFrame:
-    return fact.where(F.col("schema_version") == version)

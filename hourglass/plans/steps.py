@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.functions import timekeys as tk
-from hourglass.operators import datasets as ds
 from hourglass.operators import revenue as rv
 from hourglass.operators import rollup as ru
 from hourglass.operators.facts import assign_keys
 from hourglass.operators.steps import Hooks, SqlStep, run_sql_steps, run_with_hooks, transform_sql
-from hourglass.plans.common import hourly_fact, table
-from hourglass.session import scratch_database
+from hourglass.plans.common import chosen_datasets, hourly_fact, table
 
 # A feed's transformation: hourly traffic per tenant, with the interval start
 # standing in for missing event times, limited to the bound interval span.
@@ -28,14 +28,10 @@ GROUP BY feed_name, interval_start, coalesce(utc_timestamp, interval_start), pla
 
 
 def transform_sql_step(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the feed transformation over the staged intervals with their time bounds bound in."""
-    fact = hourly_fact(spark, tables_dir)
-    span = fact.agg(F.min("interval_start").alias("a"), F.max("interval_start").alias("b")).first()
-    if span.a is None:
-        return transform_sql(fact, TRAFFIC_TRANSFORM_SQL, {"interval_from": None, "interval_to": None})
-    import datetime as dt
-
-    return transform_sql(fact, TRAFFIC_TRANSFORM_SQL, {"interval_from": span.a, "interval_to": span.b + dt.timedelta(hours=1)})
+    """Run the feed transformation over the latest staged hour, its time bounds bound in."""
+    latest = chosen_datasets(spark, tables_dir).agg(F.max("start_timestamp")).first()[0]
+    bounds = {"interval_from": latest, "interval_to": latest and latest + dt.timedelta(hours=1)}
+    return transform_sql(hourly_fact(spark, tables_dir), TRAFFIC_TRANSFORM_SQL, bounds)
 
 
 def sql_step_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:

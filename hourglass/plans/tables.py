@@ -18,7 +18,7 @@ from hourglass.operators import rollup as ru
 from hourglass.operators.datasets import usable_listing
 from hourglass.operators.facts import FACT_COLUMNS, attach_datasets, stamp_time_keys
 from hourglass.plans.common import HOURLY_FACT_SQL, hourly_fact, table
-from hourglass.session import scratch_database, scratch_path
+from hourglass.session import database_folder, job_database, scratch_database, scratch_path
 from hourglass.sinks.partitions import (
     append_partitions,
     create_table,
@@ -169,17 +169,21 @@ FROM z GROUP BY 1
 """
 
 
-def partition_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows, files, bytes and folder of every hour partition, merged into a status table."""
+def partition_inventory(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """Rows, files, bytes and folder of every hour partition, merged into a status table.
+
+    With ``database``, the status table there is kept from run to run.
+    """
     from hourglass.operators.dimensions import upsert
     from hourglass.sinks.partitions import replace_table
 
     fact = _fact_rows(spark, tables_dir)
-    db = scratch_database(spark, "inventory")
-    t = f"{db}.hourly_fact"
+    db = job_database(spark, "inventory", database)
+    t = f"{db}.inventoried_fact"
     keys = ["utc_date_sid", "utc_hour_sid"]
     data = [f for f in fact.schema.fields if f.name not in keys]
-    create_table(spark, t, T.StructType(data + [fact.schema[k] for k in keys]), keys)
+    if not spark.catalog.tableExists(t):
+        create_table(spark, t, T.StructType(data + [fact.schema[k] for k in keys]), keys)
     overwrite_dynamic_partitions(fact, t)
     inventory = lc.partition_inventory(spark.table(t), keys).checkpoint(eager=True)
     status = f"{db}.partition_status"
@@ -189,7 +193,7 @@ def partition_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
         "row_count", "file_count", "total_bytes", "location",
         F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz").alias("modified_datetime"),
     )
-    root = scratch_path(spark, "inventory_status")
+    root = database_folder(spark, db, "inventory_status")
     if spark.catalog.tableExists(status):
         merged = upsert(spark.table(status), stamped, ["table_name", "partition_spec"])
     else:
@@ -263,7 +267,7 @@ def column_statistics_refresh(spark: SparkSession, tables_dir: str) -> DataFrame
     schema = T.StructType(
         [
             T.StructField("table_name", T.StringType()),
-            T.StructField("partition_spec", T.StringType()),
+            T.StructField("partition_or_column", T.StringType()),
             T.StructField("action", T.StringType()),
         ]
     )
