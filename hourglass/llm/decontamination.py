@@ -1,22 +1,32 @@
 """Benchmark passages in training text, found by spaced-seed hashing.
 
 A mask covers a run of tokens and ignores some of its places, so that a substituted
-token there leaves the hash unchanged.  Hashes of the benchmark are joined with those
-of every place in every document; around each hit the two texts are laid side by side
-and compared token by token, which tolerates further substitutions.
+token there leaves the hash unchanged.  Short items have shorter masks.  Hashes of the
+benchmark are joined with those of every place in every document; around each hit the
+two texts are laid side by side and compared token by token.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.llm.common import read, staged
 
-#: Places that count (1) and places that are ignored (0).
-MASKS = ("1101100101011", "1010011101101")
+#: Masks by the fewest tokens of an item that they are for: places that count (1) and that are ignored (0).
+#: Wherever a fifth of an item's tokens, or 4 of any 20, are substituted, one of its masks still fits.
+MASKS = {
+    1: ("1",),
+    2: ("11",),
+    3: ("111",),
+    4: ("1111",),
+    5: ("1101", "10101"),
+    10: ("111011", "11010011", "110001011"),
+    15: ("1110111", "11010010011", "11010001101"),
+}
 #: Benchmark hashes that are sent to every executor; more of them are joined by a shuffle.
 BROADCAST_HASHES = 2_000_000
 #: Tokens that an overlap must span, or the whole item if that is shorter, and the share of them that must agree.
@@ -30,35 +40,42 @@ def token_hashes(text: Column) -> Column:
 
 
 def _seeds(rows: DataFrame, masks: Sequence[str]) -> DataFrame:
-    """One row per mask and place, with the hash of the tokens that the mask keeps.
-
-    A text shorter than a mask has one place, and the tokens it lacks count as null.
-    """
-    span = max(map(len, masks))
-    placed = rows.withColumn("place", F.explode(F.sequence(F.lit(0), F.greatest(F.size("tokens") - span, F.lit(0)))))
-    kept = [F.xxhash64(F.lit(n), *(F.get("tokens", F.col("place") + i) for i, c in enumerate(mask) if c == "1")) for n, mask in enumerate(masks)]
-    return placed.withColumn("seed", F.explode(F.array(*kept)))
+    """One row per place and mask that fits there, with the hash of the tokens that the mask keeps."""
+    placed = rows.withColumn("place", F.explode(F.expr(f"sequence(0, greatest(size(tokens) - {min(map(len, masks))}, 0))")))
+    kept = [
+        F.when(F.col("place") + len(mask) <= F.size("tokens"), F.xxhash64(F.lit(int(mask, 2)), *(F.get("tokens", F.col("place") + i) for i, c in enumerate(mask) if c == "1")))
+        for mask in masks
+    ]
+    return placed.withColumn("seed", F.explode(F.array(*kept))).where("seed IS NOT NULL")
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, masks: Sequence[str] = MASKS, least_tokens: int = LEAST_TOKENS, least_share: float = LEAST_SHARE
+    docs: DataFrame, benchmark: DataFrame, masks: Mapping[int, Sequence[str]] = MASKS, least_tokens: int = LEAST_TOKENS, least_share: float = LEAST_SHARE
 ) -> DataFrame:
     """Documents that hold benchmark passages.
 
     A document leaks an item if the two, laid side by side at a shared seed, agree in at
     least ``least_share`` of some ``least_tokens`` tokens in a row around it, or of the
-    whole item if it has fewer.  Returns row_hash (of doc_id and text), item_id and
+    whole item if it has fewer.  ``masks`` miss none at the given limits; lower ones need
+    lighter masks.  Returns row_hash (of doc_id and text), item_id and
     agreement, once per pair.  Null or token-free texts and items match nothing, and equal
     items are reported with the smallest item_id.  Columns other than doc_id, text and
     item_id are not read.
     """
     items = benchmark.select("item_id", token_hashes(F.col("text").cast("string")).alias("item")).where("size(item) > 0")
     items = staged(items.groupBy("item").agg(F.min("item_id").alias("item_id")), "benchmark-items")
-    seeds = _seeds(items.select("item_id", F.col("item").alias("tokens"), "item"), masks).select("seed", "item_id", "item", F.col("place").alias("item_place"))
+    # Documents are hashed only with the masks that some item needs.
+    fewest = F.lit(None).cast("int")
+    for size in sorted(masks):
+        fewest = F.when(F.size("item") >= size, size).otherwise(fewest)
+    items = items.select("item_id", F.col("item").alias("tokens"), "item", fewest.alias("fewest"))
+    used = sorted(r.fewest for r in items.select("fewest").distinct().collect()) or [max(masks)]
+    seeds = reduce(DataFrame.unionByName, (_seeds(items.where(F.col("fewest") == size), masks[size]) for size in used))
+    seeds = seeds.select("seed", "item_id", "item", F.col("place").alias("item_place"))
     few = seeds.count() <= BROADCAST_HASHES
     bare = seeds.select("seed").distinct()
     texts = docs.select(F.xxhash64("doc_id", "text").alias("row_hash"), token_hashes(F.col("text").cast("string")).alias("tokens")).where("size(tokens) > 0")
-    hits = _seeds(texts, masks).join(F.broadcast(bare) if few else bare, "seed")
+    hits = _seeds(texts, [mask for size in used for mask in masks[size]]).join(F.broadcast(bare) if few else bare, "seed")
     # What surrounds a hit goes along, so that the document is not read again.
     around = hits.select(
         "row_hash", "seed", F.least("place", F.lit(least_tokens)).alias("ahead"),

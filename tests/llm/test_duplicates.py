@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from hourglass.llm.decontamination import drop_leaks, find_leaks
 from hourglass.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
@@ -103,6 +104,27 @@ def test_leaks_tolerate_substitutions(spark):
     assert drop_leaks(table, benchmark.limit(0)).count() == table.count()
 
 
+def test_short_and_substituted_items_inside_long_texts(spark):
+    rng = random.Random(5)
+    items = {n: [f"item{n}x{k}" for k in range(n)] for n in [*range(1, 24), 60]}
+    rows, expected = [], set()
+    for n, item in items.items():
+        for _ in range(12):
+            # As many substitutions as are allowed, and one more; of the long item only 20 tokens.
+            held, allowed = item[-20:] if n == 60 else item, min(n, 20) // 5
+            for changes in (allowed, allowed + 1):
+                at = set(rng.sample(range(len(held)), min(changes, len(held))))
+                text = [f"other{k}" if k in at else w for k, w in enumerate(held)]
+                best = max(sum(k not in at for k in range(a, a + min(n, 20))) for a in range(len(held) - min(n, 20) + 1))
+                if best >= 0.8 * min(n, 20):
+                    expected.add((len(rows), n))
+                rows.append((len(rows), " ".join([f"a{k}" for k in range(rng.randint(0, 40))] + text + [f"b{k}" for k in range(rng.randint(0, 40))])))
+    table = docs(spark, rows)
+    found = find_leaks(table, spark.createDataFrame([(n, " ".join(i)) for n, i in items.items()], "item_id long, text string"))
+    numbered = table.select("doc_id", F.xxhash64("doc_id", "text").alias("row_hash")).join(found, "row_hash")
+    assert {(r.doc_id, r.item_id) for r in numbered.collect()} == expected and len(expected) >= 12 * len(items)
+
+
 def test_repeated_texts_have_equal_verdicts(spark):
     groups = defaultdict(set)
     for r in exact_duplicates(docs(spark, [(i, f"t{i % 5}") for i in range(500)])).collect():
