@@ -29,12 +29,15 @@ WINDOW = 20
 _ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 _CANDIDATE = rf"[A-Za-z0-9+/_-]{{{WINDOW},}}"
 #: Character class (the first that fits) and the bits per character from which a window looks random.
+#: 99 of 100 random keys of ``WINDOW`` characters reach 3.34 bits with base32's alphabet and 3.64 with both cases and digits.
 ENTROPY_CLASSES = (
     (r"^[0-9]+$", 9.0),  # digits alone: long numbers are no secrets
     (r"^([0-9a-f]+|[0-9A-F]+)$", 3.2),
     (r"^([a-z]+|[A-Z]+|[A-Z][a-z]+)$", 9.0),  # one case alone: long words
+    (r"^([a-z0-9]+|[A-Z0-9]+)$", 3.34),
     (r"^[A-Za-z/_-]+$", 4.2),  # words joined by signs, paths
-    (r".", 3.9),
+    (r"^([a-z0-9+/_-]+|[A-Z0-9+/_-]+)$", 3.9),  # numbered paths and names
+    (r".", 3.64),
 )
 #: Candidates that match any of these are no secrets.
 ALLOWED = (
