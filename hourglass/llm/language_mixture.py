@@ -24,8 +24,6 @@ from hourglass.llm.common import pieces, read
 BUCKETS = 1 << 16
 #: Characters in a stretch, languages in a mixture at most, and steps of expectation-maximisation.
 STRETCH, MOST_LANGUAGES, STEPS = 64, 4, 12
-#: Documents that the likelihoods are learned from, on average; a larger table is sampled by a hash of doc_id.
-SAMPLE_DOCUMENTS = 20_000
 #: The language of a text without letters.
 UNDETERMINED = "und"
 
@@ -72,12 +70,13 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"lang": [lang] * len(full), "bucket": full, "n": own[full]})
 
 
-def learn_languages(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> LanguageModel:
-    """Trigram likelihoods from ``labelled`` (doc_id, text, lang); rows with a null text or lang are left out."""
-    known = labelled.select("doc_id", "text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    share = min(1.0, sample_documents / max(known.count(), 1))
-    sampled = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).select("text", "lang")
-    found = sampled.mapInArrow(_counts, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
+def learn_languages(labelled: DataFrame) -> LanguageModel:
+    """Trigram likelihoods from all of ``labelled`` (text, lang), so that rare languages are learned too.
+
+    Rows with a null text or lang are left out.
+    """
+    known = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
+    found = known.mapInArrow(_counts, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(found["lang"].unique())
     counts = np.full((len(languages), BUCKETS), 0.5)
     counts[np.searchsorted(languages, found["lang"]), found["bucket"]] += found["n"]

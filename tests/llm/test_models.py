@@ -34,6 +34,14 @@ def test_languages_on_held_out_texts(spark):
     assert sorted(r.found for r in keep_identified(odd, model).collect()) == [4, 5]
 
 
+def test_rare_languages_among_many_documents(spark):
+    many = spark.range(100_000).selectExpr("id AS doc_id", "'kro vit zem' AS text", "'xa' AS lang")
+    rare = spark.createDataFrame([(100_000 + k, f"sha oum eel {chr(97 + k) * 3}", f"xb{k}") for k in range(10)], many.schema)
+    model = learn_languages(many.unionByName(rare))
+    assert model.languages == ["xa", *(f"xb{k}" for k in range(10))]
+    assert model.languages[language_shares(["oum sha ccc eel ccc"], model)[0].argmax()] == "xb2"
+
+
 def test_no_labelled_language(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     table = spark.createDataFrame([("abc",)], "text string")
