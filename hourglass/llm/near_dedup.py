@@ -27,6 +27,8 @@ from hourglass.llm.shingles import mixed, shingle_sets
 BANDS, BAND_ROWS = 25, 6
 #: Characters of text that one side of a comparison holds.
 BLOCK_CHARS = 4_000_000
+#: 64-bit words of the filter that tells which texts stay where they are; its broadcast has at most so many rows.
+FILTER_WORDS = 1 << 20
 
 
 def _permuted(x: np.ndarray) -> np.ndarray:
@@ -132,9 +134,10 @@ def near_duplicates(docs: DataFrame, least_percent: int = 85, block_chars: int =
 def _confirmed(docs: DataFrame, families: DataFrame, least_percent: int, block_chars: int) -> DataFrame:
     """Links inside families, found on the whole texts.
 
-    A family is cut into blocks of bounded text, and each pair of blocks is one group.
+    Only texts of families move.  A family is cut into blocks of bounded text, and each
+    pair of blocks is one group.
     """
-    texts = docs.join(families.withColumnRenamed("node", "doc_id"), "doc_id").select("component", F.col("doc_id").alias("node"), "text")
+    texts = _possible_members(docs, families).join(families.withColumnRenamed("node", "doc_id"), "doc_id").select("component", F.col("doc_id").alias("node"), "text")
     texts = staged(texts.dropDuplicates(["node"]), "family-texts")
     size = texts.groupBy("component").agg(F.ceil(F.sum(F.length("text")) / block_chars).cast("int").alias("blocks"))
     dealt = texts.join(size, "component").withColumn("block", F.expr("CAST(pmod(xxhash64(node), blocks) AS INT)"))
@@ -144,6 +147,15 @@ def _confirmed(docs: DataFrame, families: DataFrame, least_percent: int, block_c
     return paired.groupBy("component", "low", "high").applyInPandas(_links(least_percent), "a long, b long")
 
 
+def _possible_members(docs: DataFrame, families: DataFrame) -> DataFrame:
+    """All documents that belong to a family, and few others: those whose bit in a filter some member set."""
+    def place(number: str) -> list:
+        return [F.expr(f"xxhash64({number}) & {FILTER_WORDS - 1}L").alias("word"), F.expr(f"shiftleft(1L, CAST(shiftrightunsigned(xxhash64({number}), 58) AS INT))").alias("bit")]
+
+    held = families.select(*place("node")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    return docs.select("*", *place("doc_id")).join(F.broadcast(held), "word").where("bits & bit != 0").select(docs.columns)
+
+
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of near duplicates: similarity 0.85 or more on five-word shingles."""
     return near_duplicates(read(spark, tables_dir, "documents"))

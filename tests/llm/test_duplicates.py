@@ -76,6 +76,18 @@ def test_near_duplicates_match_all_pairs(spark):
         assert all(r.kept == (r.component_id == i) for i, r in found.items())
 
 
+def test_long_chains_link_only_true_neighbours(spark):
+    # Each text shares half of its words with the next; every tenth has a copy with one word changed.
+    rows = []
+    for i in range(200):
+        words = [f"w{k}" for k in range(40 * i, 40 * i + 80)]
+        rows.append((2 * i, " ".join(words)))
+        if i % 10 == 0:
+            rows.append((2 * i + 1, " ".join([*words[:-1], "changed"])))
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs(spark, rows), block_chars=5_000).collect()}
+    assert found == {i: i - i % 2 for i, _ in rows}
+
+
 def test_near_duplicates_keep_rows_without_id(spark):
     kept = drop_near_duplicates(docs(spark, [(None, "one two three"), (None, "one two three"), (2, "one two three"), (1, "one two three")]))
     assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "None", "None"]
