@@ -10,6 +10,7 @@ are packed once more, many tasks' together.
 from __future__ import annotations
 
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -33,8 +34,10 @@ OPEN_BINS, LOT = 1024, 1000
 LEAST_ROOM = 20
 #: Tokens that are packed together the second time, on average.
 SHARD_TOKENS = 4_000_000
-#: Words whose ids a task remembers.
+#: Parts of words whose ids a task remembers.
 KNOWN_WORDS = 500_000
+#: Splits a lower-case ASCII word as the vocabulary's own pattern does.
+_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+").findall
 
 _COLUMNS = ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset", "open"]
 
@@ -124,28 +127,46 @@ def _batch(rows: list[tuple], kind: pa.DataType) -> pa.RecordBatch:
 
 
 class WordIds:
-    """Token ids of texts by a vocabulary whose tokens never reach over white space.
+    """Token ids of texts by a lower-case word-end vocabulary, whose tokens never reach over white space.
 
-    Each distinct word is tokenized once and remembered.
+    Each distinct word of a call is looked at once.  Plain ASCII words are split as the
+    vocabulary does, and their parts' ids are remembered; the tokenizer takes the others.
     """
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+
+    def _is_plain(self, word: str) -> bool:
+        return word.isascii() and word.isprintable() and not ("<" in word and any(s in word for s in self.special))
+
+    def _ids_of(self, word: str) -> list[int]:
+        if word in self.known:
+            return self.known[word]
+        ids = []
+        for part in _PARTS(word.lower()):
+            found = self.known.get(part)
+            if found is None:
+                found = self.known[part] = [t.id for t in self.tokenizer.model.tokenize(part)]
+            ids += found
+        return ids
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        new = [w for w in distinct if w not in self.known]
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known, new = {}, distinct
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4")
-        ids = [self.known[w] for w in distinct] + [np.empty(0, "<u4")]
-        sizes = np.array([len(i) for i in ids])
+        if len(self.known) > KNOWN_WORDS:
+            self.known = {}
+        others = [w for w in distinct if w not in self.known and not self._is_plain(w)]
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.known[word] = found.ids
+        ids = [self._ids_of(w) for w in distinct]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        ids = np.fromiter(chain.from_iterable(ids), "<u4", sizes.sum())
         begins, word = np.cumsum(sizes) - sizes, coded.indices.to_numpy()
         ends = np.cumsum(sizes[word])
-        flat = np.concatenate(ids)[np.repeat(begins[word] - ends + sizes[word], sizes[word]) + np.arange(ends[-1] if len(ends) else 0)]
+        flat = ids[np.repeat(begins[word] - ends + sizes[word], sizes[word]) + np.arange(ends[-1] if len(ends) else 0)]
         bounds = np.concatenate([[0], ends])[words.offsets.to_numpy()]
         return [flat[a:b] for a, b in zip(bounds.tolist(), bounds[1:].tolist())]
 
