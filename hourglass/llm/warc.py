@@ -229,7 +229,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
                             rows, size = [], 0
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return archives.select("archive").repartition(F.col("archive")).mapInArrow(load, RECORD_SCHEMA)
+    # A task for each archive; without a number Spark would put the few short names together.
+    return archives.select("archive").repartitionByRange(max(1, archives.count()), "archive").mapInArrow(load, RECORD_SCHEMA)
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
