@@ -63,6 +63,12 @@ def load_marks(ledger: DataFrame) -> DataFrame:
     )
 
 
+def held_datasets(ledger: DataFrame) -> DataFrame:
+    """Per feed hour the ledger's last row, if its load was finished: what the fact holds."""
+    last = ledger.groupBy("feed_name", "interval_start").agg(F.max_by(F.struct(*ledger.columns), "ledger_id").alias("last"))
+    return last.select("last.*").where(F.col("load_end").isNotNull())
+
+
 def owed_datasets(chosen: DataFrame, ledger: DataFrame) -> DataFrame:
     """Chosen datasets that no finished ledger row records."""
     done_ids = ledger.where(F.col("load_end").isNotNull()).select("dataset_id").distinct()

@@ -151,6 +151,27 @@ def orphan_files(spark: SparkSession, table: str, grace: dt.timedelta, as_of: dt
     )
 
 
+def unused_files(files: DataFrame, locations: DataFrame, grace: dt.timedelta, as_of: dt.datetime) -> DataFrame:
+    """Listed data files that lie below no live partition's folder and are older than a grace period.
+
+    ``files`` is a storage listing (file_path, size_bytes, modified_at), ``locations`` the
+    folders in use.  A folder covers what lies below it at any depth, by whole names:
+    ``data_1`` doesn't cover ``data_12``.  Slashes at the end or doubled make no difference.
+    Names that begin with an underscore or a dot are markers, not data.
+    """
+    def parts(path: str) -> F.Column:
+        return F.filter(F.split(path, "/+"), lambda part: part != "")
+
+    data = files.where((F.col("modified_at") <= F.lit(as_of - grace)) & ~F.element_at(parts("file_path"), -1).rlike("^[_.]"))
+    used = locations.select(F.array_join(parts("location"), "/").alias("folder")).distinct()
+    # Each folder above a file is looked up by its name, so this stays an equality join.
+    above = data.select("file_path", parts("file_path").alias("parts")).select(
+        "file_path", F.explode(F.expr("transform(sequence(1, size(parts)), n -> array_join(slice(parts, 1, n), '/'))")).alias("folder")
+    )
+    live = above.join(used, "folder").select("file_path").distinct()
+    return data.join(live, "file_path", "left_anti")
+
+
 def refresh_statistics(spark: SparkSession, table: str, newest_first: int | None = None) -> list[tuple]:
     """Compute planner statistics where they are missing: partitions newest first, then columns.
 

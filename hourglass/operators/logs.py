@@ -49,14 +49,15 @@ def error_records(lines: DataFrame) -> DataFrame:
     """One row per error record: file_name, line_no, logged_at, message.
 
     An error record is a header with ``Error:`` after its stamp, plus its
-    continuation lines, joined by line feeds in line order.
+    continuation lines, joined by line feeds in line order.  A stamp that names no real
+    instant gives a NULL ``logged_at``.
     """
     headed = attach_headers(lines).where(F.col("header_line_no").isNotNull())
     after_stamp = F.regexp_replace(F.col("line"), STAMP, "")
     errors = lines.where(F.col("line").rlike(STAMP) & after_stamp.contains(ERROR_MARK)).select(
         "file_name",
         F.col("line_no").alias("header_line_no"),
-        F.to_timestamp(F.regexp_extract("line", STAMP, 1), "yyyy-MM-dd HH:mm:ss").cast("timestamp_ntz").alias("logged_at"),
+        F.try_to_timestamp(F.regexp_extract("line", STAMP, 1), F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz").alias("logged_at"),
     )
     body = headed.join(errors.select("file_name", "header_line_no"), ["file_name", "header_line_no"], "left_semi")
     records = body.groupBy("file_name", "header_line_no").agg(

@@ -70,7 +70,8 @@ def sync_dimension(spark: SparkSession, job: DimensionSync, root: str, marker_ta
     if full:
         merged = job.source
     else:
-        changes = dim.changed_rows(job.source, marker, job.marker_col)
+        # Rows at the marker are taken again: some may have been written after it was read.
+        changes = job.source.where(marker.isNull() | (F.col(job.marker_col) >= marker))
         merged = dim.upsert(target, changes, list(job.keys))
     merged = merged.select(*[c for c in job.source.columns], *[c for c in target.columns if c not in job.source.columns])
     # Dropped or retyped columns: the table is rebuilt in the source's shape.
@@ -119,11 +120,8 @@ def dimension_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 DIMENSION_SYNC_SQL = """
 WITH m AS (SELECT max(epoch) AS marker FROM advertisers),
-s AS (SELECT max(epoch) AS s FROM advertiser_source),
 changes AS (
-    SELECT * FROM advertiser_source
-    WHERE (SELECT marker FROM m) IS NULL
-       OR ((SELECT s FROM s) <> (SELECT marker FROM m) AND epoch >= least((SELECT marker FROM m), (SELECT s FROM s)))
+    SELECT * FROM advertiser_source WHERE (SELECT marker FROM m) IS NULL OR epoch >= (SELECT marker FROM m)
 )
 SELECT * FROM changes
 UNION ALL

@@ -24,9 +24,10 @@ from hourglass.plans.common import HOURLY_FACT_SQL, table
 from hourglass.session import job_database, scratch_database
 from hourglass.sinks.partitions import (
     append_partitions,
+    clear_partitions,
     create_table,
+    listed_values,
     overwrite_dynamic_partitions,
-    overwrite_partition,
 )
 from hourglass.sources.tables import SCHEMAS
 
@@ -63,9 +64,13 @@ def load_datasets(
     fact_table: str,
     ledger_table: str,
     job_name: str,
+    withdrawn: DataFrame | None = None,
 ) -> DataFrame:
     """Load ``to_load`` (manifest rows) into the fact table and record them.
 
+    ``withdrawn`` are ledger rows of datasets that must leave the fact.  Each gets a new
+    ledger row without an end, so that its feed hour counts as not loaded.
+
     Returns one row per loaded dataset with its landed row count.  Every
     touched hour is rewritten as a whole: new rows plus the rows of feeds not
     loaded for that hour, so reruns are idempotent and the other feed of a
@@ -76,6 +81,9 @@ def load_datasets(
         "feed_name", *HOUR_KEYS
     )
     new_rows = _fact_rows(records, batch)
+    if withdrawn is not None:
+        withdrawn = withdrawn.checkpoint(eager=True)
+        hours = hours.unionByName(stamp_time_keys(withdrawn).select("feed_name", *HOUR_KEYS))
     current = spark.table(fact_table)
     current_max = current.agg(F.max("rowid")).first()[0] or 0
     keyed = assign_keys(new_rows, current_max=current_max)
@@ -87,35 +95,34 @@ def load_datasets(
     merged = merged.checkpoint(eager=True)
     overwrite_dynamic_partitions(merged, fact_table)
     # Hours left without any row (a republish that emptied its only feed)
-    # are cleared by name: a dynamic overwrite would keep their old files.
+    # are dropped: a dynamic overwrite would keep their old files.
     emptied = hours.select(*HOUR_KEYS).distinct().join(merged.select(*HOUR_KEYS).distinct(), HOUR_KEYS, "left_anti")
-    blank = spark.createDataFrame([], T.StructType([f for f in fact_table_schema().fields if f.name not in HOUR_KEYS]))
-    for row in emptied.collect():
-        overwrite_partition(blank, fact_table, {k: row[k] for k in HOUR_KEYS})
+    clear_partitions(spark, fact_table, [row.asDict() for row in emptied.collect()])
 
-    landed = records.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("rows_loaded"))
+    landed = records.join(batch.select("dataset_id"), "dataset_id", "left_semi").groupBy("dataset_id").agg(F.count(F.lit(1)).alias("rows_loaded"))
     summary = batch.join(landed, "dataset_id", "left").withColumn(
         "rows_loaded", F.coalesce("rows_loaded", F.lit(0)).cast("long")
     )
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     ledger_max = spark.table(ledger_table).agg(F.max("ledger_id")).first()[0] or 0
-    entries = assign_keys(
-        summary.select(
-            F.lit(job_name).alias("job_name"),
-            "feed_name",
-            F.col("start_timestamp").alias("interval_start"),
-            "serial",
-            "dataset_id",
-            "revision",
-            "record_count",
-            "data_size",
-            F.lit(now).cast("timestamp_ntz").alias("load_start"),
-            F.lit(now).cast("timestamp_ntz").alias("load_end"),
-            F.lit(now).cast("timestamp_ntz").alias("created_at"),
-        ),
-        current_max=ledger_max,
-        out_col="ledger_id",
+    recorded = summary.select(
+        F.lit(job_name).alias("job_name"),
+        "feed_name",
+        F.col("start_timestamp").alias("interval_start"),
+        "serial",
+        "dataset_id",
+        "revision",
+        "record_count",
+        "data_size",
+        F.lit(now).cast("timestamp_ntz").alias("load_start"),
+        F.lit(now).cast("timestamp_ntz").alias("load_end"),
+        F.lit(now).cast("timestamp_ntz").alias("created_at"),
     )
+    if withdrawn is not None:
+        ended = {"load_start": F.lit(now), "load_end": F.lit(None), "created_at": F.lit(now)}
+        ended = {name: value.cast("timestamp_ntz") for name, value in ended.items()}
+        recorded = recorded.unionByName(withdrawn.withColumns({"job_name": F.lit(job_name), **ended}).select(recorded.columns))
+    entries = assign_keys(recorded, current_max=ledger_max, out_col="ledger_id")
     append_partitions(entries.select(*SCHEMAS["load_ledger"].fieldNames()), ledger_table)
     return summary
 
@@ -140,10 +147,19 @@ def refresh_rollups(spark: SparkSession, fact_table: str, due: DataFrame, daily_
     unrolled = unrolled.join(spark.table(daily_table).select("utc_date_sid").distinct(), "utc_date_sid", "left_anti")
     refreshed = days.unionByName(unrolled).distinct()
     overwrite_dynamic_partitions(_daily_totals(fact.join(refreshed, "utc_date_sid", "left_semi")), daily_table)
+    _clear_empty(spark, fact_table, daily_table, "utc_date_sid", days)
     month_rows = spark.table(daily_table).join(
         months, tk.month_sid("utc_rollup_date") == months["utc_month_sid"], "left_semi"
     )
     overwrite_dynamic_partitions(ru.rollup_utc_month(month_rows), monthly_table)
+    held = {int(day) // 100 * 100 + 1 for day in listed_values(spark, daily_table, "utc_date_sid")}
+    clear_partitions(spark, monthly_table, [r.asDict() for r in months.collect() if r["utc_month_sid"] not in held])
+
+
+def _clear_empty(spark: SparkSession, source: str, target: str, key: str, due: DataFrame) -> None:
+    """Drop the due partitions of ``target`` for which ``source`` has no partition any more."""
+    held = listed_values(spark, source, key)
+    clear_partitions(spark, target, [r.asDict() for r in due.collect() if str(r[key]) not in held])
 
 
 def _warehouse(spark: SparkSession, label: str, database: str | None = None) -> dict:

@@ -18,7 +18,7 @@ from hourglass.operators.schema import validate_schema
 from hourglass.functions import timekeys as tk
 from hourglass.plans.common import HOURLY_FACT_SQL, chosen_datasets, hourly_fact, table
 from hourglass.session import scratch_database
-from hourglass.sinks.partitions import create_table, overwrite_dynamic_partitions
+from hourglass.sinks.partitions import clear_partitions, create_table, overwrite_dynamic_partitions
 
 MEASURE_SUMS_SQL = """
     sum(tot_requests) AS tot_requests, sum(tot_impressions) AS tot_impressions,
@@ -184,7 +184,13 @@ def refresh_days_and_months(fact: DataFrame, days: DataFrame, measures: list[str
     totals = ru.rollup_utc_day(fact.join(months, "utc_month_sid", "left_semi").drop("utc_date_sid", "utc_month_sid"), measures=measures)
     totals = totals.checkpoint(eager=True)
     publish(ru.rollup_utc_month(totals), f"{db}.{label}_monthly", ["utc_month_sid"])
-    return publish(totals.join(days, "utc_date_sid", "left_semi").select(*totals.columns), f"{db}.{label}_daily", ["utc_date_sid"])
+    written = publish(totals.join(days, "utc_date_sid", "left_semi").select(*totals.columns), f"{db}.{label}_daily", ["utc_date_sid"])
+    # Periods that have no rows left lose their old totals.
+    held = totals.select("utc_date_sid", tk.month_sid("utc_rollup_date").alias("utc_month_sid")).distinct().checkpoint(eager=True)
+    for due, name in ((days, "daily"), (months, "monthly")):
+        emptied = due.join(held, due.columns, "left_anti").distinct().collect()
+        clear_partitions(fact.sparkSession, f"{db}.{label}_{name}", [row.asDict() for row in emptied])
+    return written
 
 
 LATE_ROLLUP_REFRESH_SQL = HOURLY_FACT_SQL + f"""

@@ -21,6 +21,7 @@ from hourglass.plans.common import HOURLY_FACT_SQL, hourly_fact, table
 from hourglass.session import database_folder, job_database, scratch_database, scratch_path
 from hourglass.sinks.partitions import (
     append_partitions,
+    clear_partitions,
     create_table,
     overwrite_dynamic_partitions,
     overwrite_partition,
@@ -104,16 +105,14 @@ def dynamic_partition_overwrite(spark: SparkSession, tables_dir: str) -> DataFra
     rows = stamp_time_keys(attach_datasets(records, republished)).select(*cols)
     overwrite_dynamic_partitions(rows, t)
     # Republished hours without rows: a dynamic overwrite leaves them as they
-    # were, so each is cleared by name.
+    # were, so they are dropped.
     empty = (
         stamp_time_keys(republished.withColumnRenamed("start_timestamp", "interval_start"))
         .join(records.select("dataset_id").distinct(), "dataset_id", "left_anti")
         .select(*keys)
         .collect()
     )
-    blank = spark.createDataFrame([], T.StructType([first.schema[c] for c in ("dataset_id", "record_id", "tot_spend")]))
-    for row in empty:
-        overwrite_partition(blank, t, {k: row[k] for k in keys})
+    clear_partitions(spark, t, [row.asDict() for row in empty])
     return _per_partition(spark.table(t), keys)
 
 
@@ -243,18 +242,23 @@ def partition_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 PARTITION_ARCHIVE_SQL = PARTITION_RETENTION_SQL
 
 
-def orphan_file_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Files left behind under an external fact table after its old partitions were dropped."""
-    fact = _fact_rows(spark, tables_dir)
-    db = scratch_database(spark, "orphans")
-    t = _day_table(spark, fact, db, location=scratch_path(spark, "external_fact"))
-    overwrite_dynamic_partitions(fact, t)
-    cutoff = lc.retention_cutoff_key(RETENTION_AS_OF, RETENTION_POLICY, "date")
-    # Dropping partitions of an external table forgets them but keeps files.
-    old = [r[0] for r in lc.expired_partitions(spark, t, "utc_date_sid", cutoff).select("utc_date_sid").collect()]
-    lc.drop_partitions(spark, t, "utc_date_sid", old)
-    as_of = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) + dt.timedelta(minutes=1)
-    return lc.orphan_files(spark, t, dt.timedelta(0), as_of)
+def orphan_file_scan(spark: SparkSession, tables_dir: str, grace_hours: int = 48, as_of: dt.datetime | None = None) -> DataFrame:
+    """Stored data files that no live partition uses and that can be removed.
+
+    A file must be older than ``grace_hours`` at ``as_of``, by default the latest change in
+    the listing: a running load writes its files before its partition points to them.
+    """
+    files = table(spark, tables_dir, "storage_files")
+    as_of = as_of or files.agg(F.max("modified_at")).first()[0] or dt.datetime.min + dt.timedelta(hours=grace_hours)
+    return lc.unused_files(files, table(spark, tables_dir, "partition_locations"), dt.timedelta(hours=grace_hours), as_of)
+
+
+ORPHAN_FILE_SCAN_SQL = """
+SELECT f.* FROM storage_files f
+WHERE modified_at <= (SELECT max(modified_at) FROM storage_files) - INTERVAL 48 HOUR
+  AND NOT regexp_matches(file_path, '/[_.][^/]*$')
+  AND NOT EXISTS (SELECT 1 FROM partition_locations p WHERE starts_with(f.file_path, rtrim(p.location, '/') || '/'))
+"""
 
 
 def column_statistics_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

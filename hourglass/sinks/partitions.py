@@ -101,6 +101,19 @@ def overwrite_partition(df: DataFrame, table: str, spec: dict, strict: bool = Tr
     spark.catalog.dropTempView(view)
 
 
+def clear_partitions(spark: SparkSession, table: str, specs: list[dict]) -> None:
+    """Drop the partitions named by ``specs`` in one statement; a managed table's files go with them."""
+    if specs:
+        named = [", ".join(f"{_quote(k)}={_literal(v)}" for k, v in spec.items()) for spec in specs]
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS " + ", ".join(f"PARTITION ({spec})" for spec in named))
+
+
+def listed_values(spark: SparkSession, table: str, column: str) -> set[str]:
+    """The values that a partition column has, from the catalog alone."""
+    specs = [row[0].split("/") for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    return {value for spec in specs for key, value in (part.split("=", 1) for part in spec) if key == column}
+
+
 def rebalance_for_partitions(df: DataFrame, partition_cols: list[str]) -> DataFrame:
     """Group rows by output partition before a partitioned write.
 
@@ -118,8 +131,8 @@ def overwrite_dynamic_partitions(
     """Replace only the partitions present in ``df``; others stay untouched.
 
     ``static`` optionally fixes a leading prefix of the partition columns.
-    An empty ``df`` changes nothing: to empty a partition, use
-    :func:`overwrite_partition` for it.
+    An empty ``df`` changes nothing: to empty partitions, use
+    :func:`clear_partitions`.
     """
     spark = df.sparkSession
     static = static or {}

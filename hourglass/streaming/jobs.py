@@ -61,8 +61,14 @@ def append_new(batch: DataFrame, target: str, keys: list[str]) -> None:
 
 
 def put_rows(batch: DataFrame, target: str, keys: list[str]) -> None:
-    """Add rows to a small table, each in place of the row that had its key."""
+    """Add rows to a small table, each in place of the row that had its key.
+
+    Of rows with one key in the same batch the one that ``arrived`` last counts.
+    """
     spark = batch.sparkSession
+    if "arrived" in batch.columns:
+        rows = F.struct(*[c for c in batch.columns if c != "arrived"])
+        batch = batch.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.max_by(rows, "arrived").alias("row")).select("row.*")
     merged = merge(spark.table(target), batch.dropDuplicates(keys), keys)
     replace_table(merged, target, database_folder(spark, target.partition(".")[0], "versions"))
 
@@ -142,10 +148,11 @@ def feed_load_stream(spark: SparkSession, tables_dir: str, database: str | None
     """The hourly fact load driven by a stream of arriving manifest entries.
 
     Each micro-batch puts its entries into the warehouse's manifest table, where an entry
-    listed before takes its new status, and then
-    loads every chosen publication the ledger lacks, replacing that feed's
-    rows for the hour.  Publications are loaded once across restarts because
-    the ledger, written after the rows, is checked first.
+    listed before takes its new status.  What should then be loaded, judged over all
+    entries so far, is compared with what the ledger says is: missing publications are
+    loaded in place of their feed's rows for the hour, and ones that a later entry rules
+    out are taken back.  So any number of batches ends with the same rows.  Publications
+    are loaded once across restarts because the ledger is written after the rows.
     """
     from hourglass.plans.loads import _warehouse, load_datasets
 
@@ -159,37 +166,43 @@ def feed_load_stream(spark: SparkSession, tables_dir: str, database: str | None
         # The stream's own session sees what it has just written.
         own = batch.sparkSession
         records = _static(own, tables_dir, "feed_records")
-        owed = ds.owed_datasets(ds.latest_revisions(own.table(manifest_table)), own.table(wh["ledger"]))
-        load_datasets(own, owed.drop("revisions_seen"), records, wh["fact"], wh["ledger"], "feed_load_stream")
+        wanted = ds.latest_revisions(own.table(manifest_table)).drop("revisions_seen")
+        held = ds.held_datasets(own.table(wh["ledger"]))
+        withdrawn = held.join(wanted.select("feed_name", F.col("start_timestamp").alias("interval_start")), ["feed_name", "interval_start"], "left_anti")
+        owed = wanted.join(held.select("dataset_id"), "dataset_id", "left_anti")
+        load_datasets(own, owed, records, wh["fact"], wh["ledger"], "feed_load_stream", withdrawn)
 
-    arriving = stream_table(spark, tables_dir, "feed_datasets")
+    arriving = stream_table(spark, tables_dir, "feed_datasets").withColumn("arrived", F.col("_metadata.file_modification_time"))
     _run(arriving.writeStream.foreachBatch(load), database_folder(spark, db, "feed_progress"))
     return _written(spark, wh["fact"]).select(*FEED_STREAM_COLUMNS)
 
 
-ERROR_SCHEMA = "file_name string, line_no long, logged_at timestamp_ntz, message string"
+ERROR_SCHEMA = "file_name string, line_no long, logged_at timestamp_ntz, message string, found_in long"
 
 
 def log_error_tail(spark: SparkSession, tables_dir: str, database: str | None = None, log_table: str = "job_log_lines") -> DataFrame:
-    """Error records of job logs, each reported once across runs.
+    """Error records of job logs that were logged since the last run.
 
     A log file can arrive in parts or grow between runs.  Its lines are kept, and when new
-    ones come its records are read again as a whole, so that a record whose end was missing
-    is completed in its place.
+    ones come its records are read again as a whole.  Each record is kept with the run that
+    found it; one whose end was missing counts as new again when it is completed.
     """
     db = job_database(spark, "log_tail", database)
     lines, reported = f"{db}.log_lines", f"{db}.reported_errors"
     create_table(spark, lines, SCHEMAS["job_log_lines"])
     create_table(spark, reported, T.StructType.fromDDL(ERROR_SCHEMA))
+    run = (spark.table(reported).agg(F.max("found_in")).first()[0] or 0) + 1
 
     def report(batch: DataFrame, _epoch: int) -> None:
         append_new(batch, lines, ["file_name", "line_no"])
         grown = batch.sparkSession.table(lines).join(batch.select("file_name").distinct(), "file_name", "left_semi")
-        put_rows(lg.error_records(grown), reported, ["file_name", "line_no"])
+        known = batch.sparkSession.table(reported).select("file_name", "line_no", "message")
+        new = lg.error_records(grown).join(known, ["file_name", "line_no", "message"], "left_anti")
+        put_rows(new.withColumn("found_in", F.lit(run).cast("long")), reported, ["file_name", "line_no"])
 
     arriving = stream_table(spark, tables_dir, log_table, like="job_log_lines")
     _run(arriving.writeStream.foreachBatch(report), database_folder(spark, db, f"{log_table}_progress"))
-    return _written(spark, reported)
+    return _written(spark, reported).where(F.col("found_in") == run).drop("found_in")
 
 
 STREAMING_HOURLY_ROLLUP_SQL = HOURLY_FACT_SQL + """

@@ -9,11 +9,11 @@ from collections import Counter
 import duckdb
 import pytest
 
-from hourglass.plans import carriers, dimensions, feeds, loads, logs, quality, revenue, rollups, tables, zones
+from hourglass.plans import carriers, daily_runs, dimensions, feeds, gated, loads, logs, quality, revenue, rollups, tables, zones
 
 TABLES = (
     "feed_records feed_datasets load_ledger revenue_restatements advertisers advertiser_source "
-    "deal_terms cost_schedules tenants carriers fx_quotes job_log_lines"
+    "deal_terms cost_schedules tenants carriers fx_quotes job_log_lines storage_files partition_locations"
 ).split()
 
 CASES = [
@@ -36,6 +36,9 @@ CASES = [
     (zones.local_period_bounds, zones.LOCAL_PERIOD_BOUNDS_SQL),
     (tables.dynamic_partition_overwrite, tables.DYNAMIC_PARTITION_OVERWRITE_SQL),
     (loads.resume_feed_load, loads.RESUME_FEED_LOAD_SQL),
+    (tables.orphan_file_scan, tables.ORPHAN_FILE_SCAN_SQL),
+    (quality.loaded_row_differences, quality.LOADED_ROW_DIFFERENCES_SQL),
+    (gated.gated_usd_revenue_load, gated.GATED_USD_REVENUE_LOAD_SQL),
 ]
 
 
@@ -75,6 +78,17 @@ def test_job_matches_reference_sql(spark, data_root, table_set, job, sql):
     assert got == expected
 
 
+@pytest.mark.parametrize("job,sql", [
+    (daily_runs.successive_daily_loads, daily_runs.SUCCESSIVE_DAILY_LOADS_SQL),
+    (daily_runs.successive_local_rollups, daily_runs.SUCCESSIVE_LOCAL_ROLLUPS_SQL),
+], ids=["loads", "local_rollups"])
+def test_runs_of_successive_days_match_reference_sql(spark, data_root, job, sql):
+    tables_dir = os.path.join(data_root, "sf0.001")
+    df = job(spark, tables_dir)
+    cols, expected = duck_rows(sql, tables_dir)
+    assert df.columns == cols and Counter(tuple(canon(x) for x in r) for r in df.collect()) == expected
+
+
 def test_feed_load_holds_every_loadable_row_once(spark, data_root):
     tables_dir = os.path.join(data_root, "sf0.001")
     df = loads.hourly_feed_load(spark, tables_dir)
