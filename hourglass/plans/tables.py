@@ -21,11 +21,11 @@ from hourglass.plans.common import HOURLY_FACT_SQL, hourly_fact, table
 from hourglass.session import database_folder, job_database, scratch_database, scratch_path
 from hourglass.sinks.partitions import (
     append_partitions,
-    clear_partitions,
     create_table,
     overwrite_dynamic_partitions,
     overwrite_partition,
     size_output_files,
+    switch_partitions,
 )
 
 
@@ -103,16 +103,14 @@ def dynamic_partition_overwrite(spark: SparkSession, tables_dir: str) -> DataFra
 
     republished = latest_revisions(manifest).where(F.col("revision") > 1)
     rows = stamp_time_keys(attach_datasets(records, republished)).select(*cols)
-    overwrite_dynamic_partitions(rows, t)
-    # Republished hours without rows: a dynamic overwrite leaves them as they
-    # were, so they are dropped.
+    # Republished hours without rows are emptied by name.
     empty = (
         stamp_time_keys(republished.withColumnRenamed("start_timestamp", "interval_start"))
         .join(records.select("dataset_id").distinct(), "dataset_id", "left_anti")
         .select(*keys)
         .collect()
     )
-    clear_partitions(spark, t, [row.asDict() for row in empty])
+    switch_partitions(rows, t, [row.asDict() for row in empty])
     return _per_partition(spark.table(t), keys)
 
 

@@ -6,6 +6,7 @@ resolve partitions through the catalog.
 
 * :func:`overwrite_partition`          replace one named partition (K1)
 * :func:`overwrite_dynamic_partitions` replace only partitions present in the data (K2)
+* :func:`switch_partitions`            the same, by pointing partitions to new folders
 * :func:`append_partitions`            add files, creating partitions as needed (K3)
 * :func:`replace_table`                swap an unpartitioned table to a new version (K4)
 * :func:`size_output_files`            per-value output file counts (K5)
@@ -14,6 +15,7 @@ resolve partitions through the catalog.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,6 +116,42 @@ def listed_values(spark: SparkSession, table: str, column: str) -> set[str]:
     return {value for spec in specs for key, value in (part.split("=", 1) for part in spec) if key == column}
 
 
+def switch_partitions(df: DataFrame, table: str, emptied: list[dict] | None = None) -> list[dict]:
+    """Replace the partitions present in ``df`` by new folders, and drop the ``emptied`` ones.
+
+    All rows are written beside the old ones first.  Only then do the partitions point to
+    their new folders, which touches no data: a write that stops leaves the old partitions
+    as they were, and no reader sees half of one.  The old folders stay until a scan for
+    unused files finds them.  Partition values must not be NULL.  Returns the partitions
+    that were switched.
+    """
+    spark = df.sparkSession
+    parts = partition_columns(spark, table)
+    body = conform_schema(df, table_schema(spark, table))
+    folder = f"{table_location(spark, table).rstrip('/')}-versions/{uuid.uuid4().hex}"
+    rebalance_for_partitions(body, parts).write.partitionBy(*parts).parquet(folder)
+    found = spark.read.schema(body.schema).parquet(folder).inputFiles()
+    switched = []
+    known = {row[0] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    new = []
+    for path in sorted({file.rpartition("/")[0] for file in found}):
+        name = "/".join(path.split("/")[-len(parts):])
+        # File listings are URIs, so names are escaped once more than in the catalog.
+        name, location = unquote(name), unquote(path)
+        spec = {key: unquote(value) for key, value in (part.split("=", 1) for part in name.split("/"))}
+        clause = f"PARTITION ({', '.join(f'{_quote(k)}={_literal(v)}' for k, v in spec.items())})"
+        if name in known:
+            spark.sql(f"ALTER TABLE {table} {clause} SET LOCATION '{location}'")
+        else:
+            new.append(f"{clause} LOCATION '{location}'")
+        switched.append(spec)
+    if new:
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(new)}")
+    clear_partitions(spark, table, emptied or [])
+    spark.catalog.refreshTable(table)
+    return switched
+
+
 def rebalance_for_partitions(df: DataFrame, partition_cols: list[str]) -> DataFrame:
     """Group rows by output partition before a partitioned write.
 

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourglass.operators.schema import SchemaMismatch, conform_schema, validate_schema
@@ -9,6 +10,7 @@ from hourglass.sinks.partitions import (
     overwrite_dynamic_partitions,
     overwrite_partition,
     replace_table,
+    switch_partitions,
 )
 
 SCHEMA = T.StructType([T.StructField("v", T.LongType()), T.StructField("zone", T.StringType())])
@@ -60,3 +62,17 @@ def test_schema_checks(spark):
         validate_schema(df.schema, SCHEMA)
     with pytest.raises(SchemaMismatch):
         conform_schema(df.drop("zone"), SCHEMA)
+
+
+def test_switched_partitions_are_old_or_new(spark):
+    t = f"{scratch_database(spark, 't9')}.f"
+    create_table(spark, t, T.StructType.fromDDL("v long, zone string, day int"), ["zone", "day"])
+    old = [(1, "a/b c", 1), (2, "a/b c", 2), (3, "é%", 1), (4, "gone", 1)]
+    overwrite_dynamic_partitions(spark.createDataFrame(old, "v long, zone string, day int"), t)
+    failing = spark.createDataFrame([(5, "a/b c", 1)], "v long, zone string, day int").withColumn("v", F.expr("v + CAST(raise_error('stopped') AS LONG)"))
+    with pytest.raises(Exception, match="stopped"):
+        switch_partitions(failing, t)
+    assert sorted(tuple(r) for r in spark.table(t).collect()) == sorted(old)
+    new = [(6, "a/b c", 1), (7, "é%", 1), (8, "new", 3)]
+    assert len(switch_partitions(spark.createDataFrame(new, "v long, zone string, day int"), t, [{"zone": "gone", "day": 1}])) == 3
+    assert sorted(tuple(r) for r in spark.table(t).collect()) == [(2, "a/b c", 2), *new]
