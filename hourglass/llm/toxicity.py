@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from hourglass.llm.common import pieces, read
 from hourglass.llm.recurrent import WORD_CHARS, RecurrentNetwork, character_codes, sigmoid
 
-#: Words in a window, and words from one window's start to the next.
-WINDOW, STRIDE = 32, 24
-#: Labelled documents of each class that are learned from, on average, and windows of each at most.
-SAMPLE_DOCUMENTS, SAMPLE_WINDOWS = 1_500, 24
+#: Words in a window, and words from one window's start to the next: 17 words in a row lie whole in some window.
+WINDOW, STRIDE = 32, 16
+#: Labelled documents of each class that are learned from, on average.
+SAMPLE_DOCUMENTS = 1_500
 #: Words that have a vector of their own: the most common by documents.
 VOCABULARY = 6_000
 _WORD = re.compile(rf"[^\W_]{{1,{WORD_CHARS}}}")
@@ -117,7 +117,8 @@ def fit_toxicity(texts: list[str], labels: np.ndarray, turns: int = 3, steps: in
         model.network.fit(windows[drawn], padding[drawn], known, codes, labels[owner[drawn]], -(-steps * 128 // len(drawn)))
         _, gates = model.network.inputs(known, codes)
         scores = np.concatenate([model.network.forward(gates, windows[k : k + 1024], padding[k : k + 1024]) for k in range(0, len(windows), 1024)])
-    model.shift = _shift(worst_logits(texts, model), labels)
+    del split, windows, padding, numbers, gates
+    model.shift = _shift(np.concatenate([worst_logits(texts[k : k + 256], model) for k in range(0, len(texts), 256)]), labels)
     return model
 
 
@@ -137,23 +138,17 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_documents: int = S
     """Fit the model on documents (doc_id, text) whose labels (doc_id, toxic) are known.
 
     Of more labelled documents than ``sample_documents`` per class, a sample by the hash of
-    doc_id is used, and of each ``SAMPLE_WINDOWS`` windows spread over its whole text.
+    doc_id is used, each with its whole text.  Labels of other documents have no effect.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
+    known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     sizes = dict(known.groupBy("toxic").count().collect())
     share = F.coalesce(*(F.when(F.col("toxic") == k, F.lit(sample_documents / n)) for k, n in sizes.items()), F.lit(0.0))
     sampled = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            split = [_words(t) for t in batch["text"]]
-            spread = [np.linspace(0, max(0, len(w) - WINDOW), min(SAMPLE_WINDOWS, 1 + len(w) // WINDOW)).astype(int) for w in split]
-            texts = [" ".join(x for a in starts for x in w[a : a + WINDOW]) for w, starts in zip(split, spread)]
-            yield pd.DataFrame({"toxic": batch["toxic"], "text": texts})
-
     # The sample is bounded by its size, so every executor can hold it.
     rows = docs.select("doc_id", "text").join(F.broadcast(sampled), "doc_id").select("text", "toxic")
-    found = rows.mapInPandas(cut, "toxic int, text string").toPandas()
+    found = rows.select("toxic", F.coalesce("text", F.lit("")).alias("text")).toPandas()
     found = found.sort_values(["toxic", "text"], ignore_index=True)
     return fit_toxicity(found["text"].tolist(), found["toxic"].to_numpy())
 

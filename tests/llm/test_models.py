@@ -103,3 +103,16 @@ def test_toxicity_without_both_classes(spark):
     docs = spark.createDataFrame(pd.DataFrame({"doc_id": [1, 2], "text": ["a", "b"]}))
     labels = spark.createDataFrame([(1, 0), (2, None), (None, 1)], "doc_id long, toxic int")
     assert docs.select(toxicity(docs.text, learn_toxicity(docs, labels)).alias("s")).agg({"s": "max"}).first()[0] < 0.5
+
+
+def test_passages_lie_whole_in_a_window():
+    for size in (1, 16, 31, 32, 33, 100, 257):
+        windows = [set(w[w >= 0].tolist()) for w in word_windows(np.array([size]))[0]]
+        assert all(any(set(range(a, min(a + 17, size))) <= w for w in windows) for a in range(max(1, size - 16)))
+
+
+def test_labels_of_other_documents_have_no_effect(spark):
+    docs = spark.createDataFrame([(k, f"good word{k % 7} here" if k % 2 else f"awful word{k % 7} here") for k in range(60)], "doc_id long, text string")
+    own = [(k, 1 - k % 2) for k in range(60)]
+    models = [learn_toxicity(docs, spark.createDataFrame(own + other, "doc_id long, toxic int"), 20) for other in ([], [(k, 1) for k in range(1000, 3000)])]
+    assert models[0].vocabulary == models[1].vocabulary and models[0].shift == models[1].shift
