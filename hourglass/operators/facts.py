@@ -49,8 +49,8 @@ def dataset_hours(chosen: DataFrame) -> DataFrame:
 def attach_datasets(records: DataFrame, chosen: DataFrame) -> DataFrame:
     """Landed records of the chosen datasets, with their feed and interval.
 
-    The dataset side has one row per feed interval, so it is normally
-    broadcast; past the row bound the join shuffles on ``dataset_id``.
+    The dataset side has one row per feed interval.  Spark broadcasts it if its size in
+    bytes allows, and else shuffles both sides on ``dataset_id``.
     """
     return records.join(dataset_hours(chosen), "dataset_id")
 

@@ -69,8 +69,8 @@ def in_force(history: DataFrame, key: str, valid_from: str = "valid_from", versi
 def as_of_join(facts: DataFrame, ranges: DataFrame, key: str, at: Column, how: str = "inner") -> DataFrame:
     """Join each fact row to the range of its key in force at ``at``.
 
-    An equi-join on ``key`` plus a range condition; the ranges side is
-    broadcast when it is within the row bound.
+    An equi-join on ``key`` plus a range condition; Spark picks a broadcast or a shuffle
+    by the ranges' size in bytes.
     """
     r = ranges.withColumnRenamed(key, "_r_key")
     cond = (
