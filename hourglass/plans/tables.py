@@ -17,10 +17,12 @@ from hourglass.operators import lifecycle as lc
 from hourglass.operators import rollup as ru
 from hourglass.operators.datasets import usable_listing
 from hourglass.operators.facts import FACT_COLUMNS, attach_datasets, stamp_time_keys
+from hourglass.operators.profile import merged_stats, refresh_sketches
 from hourglass.plans.common import HOURLY_FACT_SQL, hourly_fact, table
 from hourglass.session import database_folder, job_database, scratch_database, scratch_path
 from hourglass.sinks.partitions import (
     append_partitions,
+    clear_partitions,
     create_table,
     overwrite_dynamic_partitions,
     overwrite_partition,
@@ -199,6 +201,25 @@ def partition_inventory(spark: SparkSession, tables_dir: str, database: str | No
     return inventory
 
 
+def standing_column_stats(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """Rows, NULLs and estimated distinct values of the fact's columns, from sketches kept per day.
+
+    Days whose publications differ from those in the standing fact are written anew, and
+    only they are read for the statistics; other days give their stored sketches.
+    """
+    fact = _fact_rows(spark, tables_dir)
+    db = job_database(spark, "column_stats", database)
+    t, sketches = _day_table(spark, fact, db, "sketched_fact"), f"{db}.column_sketches"
+    wanted, loaded = (rows.select("utc_date_sid", "dataset_id").distinct() for rows in (fact, spark.table(t)))
+    changed = [r[0] for r in wanted.exceptAll(loaded).union(loaded.exceptAll(wanted)).select("utc_date_sid").distinct().collect()]
+    renewed = fact.where(F.col("utc_date_sid").isin(changed))
+    left = {r[0] for r in renewed.select("utc_date_sid").distinct().collect()}
+    overwrite_dynamic_partitions(renewed, t)
+    clear_partitions(spark, t, [{"utc_date_sid": day} for day in changed if day not in left])
+    refresh_sketches(spark, t, sketches)
+    return merged_stats(spark.table(sketches))
+
+
 PARTITION_INVENTORY_SQL = HOURLY_FACT_SQL + """
 SELECT CAST(strftime(interval_start, '%Y%m%d') AS INTEGER) AS utc_date_sid, CAST(hour(interval_start) AS INTEGER) AS utc_hour_sid,
        count(*) AS row_count

@@ -5,10 +5,11 @@ import os
 import uuid
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from hourglass.operators.lifecycle import refresh_statistics
-from hourglass.operators.profile import approximate_stats
+from hourglass.operators.profile import approximate_stats, merged_stats, refresh_sketches
 from hourglass.operators.quality import repeated_rows
 from hourglass.operators.steps import Hooks, SqlStep, run_sql_steps, run_with_hooks
 from hourglass.plans import steps, tables
@@ -71,6 +72,38 @@ def test_statistics_are_computed_where_missing(spark):
     assert (table, "day=2", "partition") in refresh_statistics(spark, table)
 
 
+def test_sketches_follow_changed_partitions_only(spark):
+    table = f"sketched_{uuid.uuid4().hex[:8]}"
+    sketches = f"{table}_sketches"
+    rows = spark.range(9000).selectExpr("id % 4000 AS user", "IF(id % 3 = 0, NULL, 'a b') AS name", "CAST(NULL AS STRING) AS nothing", "CAST(id % 3 AS INT) AS day", "IF(id % 2 = 0, 'x/y', 'é=1 %2F') AS region")
+    rows.write.partitionBy("day", "region").saveAsTable(table)
+
+    def stats():
+        return {r.column_name: (r.row_count, r.null_count, r.approx_distinct) for r in merged_stats(spark.table(sketches)).collect()}
+
+    assert len(refresh_sketches(spark, table, sketches)) == 6
+    assert stats() == {"user": (9000, 0, pytest.approx(4000, rel=0.05)), "name": (9000, 3000, pytest.approx(1)), "nothing": (9000, 9000, 0)}
+    assert refresh_sketches(spark, table, sketches) == []
+    spark.sql(f"INSERT INTO {table} PARTITION (day = 7, region = 'x/y') SELECT id + 50000, 'new', NULL FROM range(2000)")
+    spark.sql(f"INSERT INTO {table} PARTITION (day = 1, region = 'x/y') VALUES (1, 'late', NULL)")
+    assert refresh_sketches(spark, table, sketches) == ["day=1/region=x/y", "day=7/region=x/y"]
+    assert stats()["user"] == (11001, 0, pytest.approx(6000, rel=0.05)) and stats()["name"][2] == pytest.approx(3)
+    spark.sql(f"ALTER TABLE {table} DROP PARTITION (day = 7, region = 'x/y')")
+    assert refresh_sketches(spark, table, sketches) == [] and stats()["user"][0] == 9001
+
+
+def test_standing_column_statistics_equal_those_of_the_whole_fact(spark, data_root):
+    database = f"column_stats_{uuid.uuid4().hex[:8]}"
+    source = os.path.join(data_root, "sf0.001")
+    fact = hourly_fact(spark, source)
+    for _ in range(2):
+        found = {r.column_name: r for r in tables.standing_column_stats(spark, source, database=database).collect()}
+        for column in ("dataset_id", "platform_id", "device_type"):
+            rows, held, distinct = fact.agg(F.count("*"), F.count(column), F.countDistinct(column)).first()
+            assert (found[column].row_count, found[column].null_count) == (rows, rows - held)
+            assert found[column].approx_distinct == pytest.approx(distinct, rel=0.05)
+
+
 def test_inventory_is_merged_into_the_standing_status_table(spark, data_root):
     database = f"inventory_{uuid.uuid4().hex[:8]}"
     source = os.path.join(data_root, "sf0.001")
