@@ -26,6 +26,8 @@ KNOWN_FORMS = {
 }
 
 WINDOW = 20
+#: Matches of a text whose places are summed together.
+BLOCK = 256
 _ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 _CANDIDATE = rf"[A-Za-z0-9+/_-]{{{WINDOW},}}"
 #: Character class (the first that fits) and the bits per character from which a window looks random.
@@ -76,21 +78,40 @@ def _checked(holds: Callable[[Column], Column]) -> Callable[[Column], Column]:
     return lambda span: holds(span["match"])
 
 
+def _running(numbers: str, start: str) -> str:
+    """SQL for the sums of what comes before each number of a short array."""
+    state = f"named_struct('at', {start}, 'sums', CAST(array() AS ARRAY<INT>))"
+    return f"aggregate({numbers}, {state}, (s, x) -> named_struct('at', s.at + x, 'sums', array_append(s.sums, s.at)), s -> s.sums)"
+
+
+def _touches(kind: str) -> str:
+    """SQL that tells whether span ``c`` overlaps one of a kind, whose spans are in order and apart from each other.
+
+    Halving finds the first of them that ends behind the candidate's start.
+    """
+    middle = "CAST((s.low + s.high) div 2 AS INT)"
+    step = f"""CASE WHEN s.low >= s.high THEN s WHEN {kind}[{middle}].end > c.start
+        THEN named_struct('low', s.low, 'high', {middle}) ELSE named_struct('low', {middle} + 1, 'high', s.high) END"""
+    first = f"""aggregate(sequence(0, CAST(log2(size({kind}) + 1) AS INT)), named_struct('low', 0, 'high', size({kind})),
+        (s, turn) -> {step}, s -> s.low)"""
+    return f"(size({kind}) > 0 AND coalesce(get({kind}, {first}).start < c.end, false))"
+
+
 def _spans(rows: DataFrame, kind: str, pattern: str) -> DataFrame:
     """Add ``<kind>``: the pattern's matches with start and end in code points."""
     text = F.col("text")
     rows = rows.withColumn("found", F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
     # Texts between the matches give their places; only texts with a match are cut.
     rows = rows.withColumn("between", F.when(F.size("found") > 0, F.transform(F.split(text, pattern), F.length)))
-    spans = F.expr(f"""
-        aggregate(sequence(0, size(found) - 1),
-            named_struct('at', 0, 'out', CAST(array() AS ARRAY<STRUCT<start: INT, end: INT, kind: STRING, match: STRING>>)),
-            (s, i) -> named_struct(
-                'at', s.at + between[i] + length(found[i]),
-                'out', concat(s.out, array(named_struct('start', s.at + between[i], 'end', s.at + between[i] + length(found[i]), 'kind', '{kind}', 'match', found[i])))),
-            s -> s.out)""")
+    # Running sums in blocks: appending match by match would copy all earlier ones each time.  The functions
+    # take arrays side by side: one that is named inside a function may be computed again for every element.
+    rows = rows.withColumn("steps", F.expr("slice(zip_with(found, between, (m, gap) -> gap + length(m)), 1, size(found))"))
+    rows = rows.withColumn("blocks", F.expr(f"transform(sequence(0, CAST(size(steps) div {BLOCK} AS INT)), b -> slice(steps, b * {BLOCK} + 1, {BLOCK}))"))
+    before = _running("transform(blocks, b -> aggregate(b, 0, (n, x) -> n + x))", "0")
+    rows = rows.withColumn("ends", F.expr(f"zip_with(flatten(zip_with(blocks, {before}, (b, first) -> {_running('b', 'first')})), steps, (a, b) -> a + b)"))
+    spans = F.expr(f"zip_with(found, ends, (m, last) -> named_struct('start', last - length(m), 'end', last, 'kind', '{kind}', 'match', m))")
     none = F.expr("CAST(array() AS ARRAY<STRUCT<start: INT, end: INT, kind: STRING, match: STRING>>)")
-    return rows.withColumn(kind, F.when(F.size("found") > 0, spans).otherwise(none)).drop("found", "between")
+    return rows.withColumn(kind, F.when(F.size("found") > 0, spans).otherwise(none)).drop("found", "between", "steps", "blocks", "ends")
 
 
 def find_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame:
@@ -109,7 +130,7 @@ def find_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame
     order = "CASE s.kind " + " ".join(f"WHEN '{k}' THEN {i}" for i, k in enumerate(KNOWN_FORMS)) + " END"
     known = f"""transform(array_sort(transform(concat({', '.join(KNOWN_FORMS)}), s -> struct(s.start AS start, {order} AS rank, s AS span))), s -> s.span)"""
     rows = rows.withColumn("known", F.expr(known))
-    apart = F.filter("entropy", lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (k["end"] > s["start"])))
+    apart = F.expr(f"filter(entropy, c -> NOT ({' OR '.join(map(_touches, KNOWN_FORMS))}))")
     rows = rows.withColumn("candidates", F.filter(apart, lambda s: ~F.reduce(F.array(*map(F.lit, allowed)), F.lit(False), lambda a, p: a | F.regexp_like(s["match"], p))))
     least = "CASE " + " ".join(f"WHEN s.match RLIKE r'{pattern}' THEN {bits}D" for pattern, bits in ENTROPY_CLASSES) + " END"
     return rows.select("doc_id", "known", F.expr(f"filter(candidates, s -> {least} < {log2(WINDOW)}D AND {window_entropy('s.match')} >= {least})").alias("random"))
