@@ -1,11 +1,15 @@
 """Exact and near duplicates, and benchmark passages, on small rows made for the tests."""
 
+import contextlib
+import io
 import random
+import re
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from hourglass.llm import decontamination
 from hourglass.llm.decontamination import drop_leaks, find_leaks
 from hourglass.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from hourglass.llm.graph import connected_components
@@ -94,7 +98,9 @@ def test_near_duplicates_keep_rows_without_id(spark):
     assert drop_near_duplicates(docs(spark, [])).count() == 0
 
 
-def test_leaks_tolerate_substitutions(spark):
+@pytest.mark.parametrize("broadcast_hashes", [0, 2_000_000])
+def test_leaks_tolerate_substitutions(spark, monkeypatch, broadcast_hashes):
+    monkeypatch.setattr(decontamination, "BROADCAST_HASHES", broadcast_hashes)
     rng = random.Random(4)
     words = [f"word{k}" for k in range(400)]
     item = [rng.choice(words) for _ in range(40)]
@@ -116,6 +122,30 @@ def test_leaks_tolerate_substitutions(spark):
     assert drop_leaks(table, benchmark.limit(0)).count() == table.count()
 
 
+def test_large_benchmarks_move_no_token_arrays_of_documents(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BROADCAST_HASHES", 0)
+    table = docs(spark, [(1, "some text of a few words")])
+    plan = find_leaks(table, spark.createDataFrame([(1, "text of a few words more")], "item_id long, text string"))
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        plan.explain("formatted")
+    moved = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]", buffer.getvalue())
+    assert len(moved) > 3 and not any(re.search(r"\btokens#", columns) for columns in moved), moved
+
+
+def test_items_of_common_words_match_nothing(spark):
+    rng = random.Random(6)
+    texts = [" ".join(rng.choice(["the", "of", "and", f"word{rng.randint(0, 10**6)}"]) for _ in range(60)) for _ in range(300)]
+    texts[7] += " zyzzyva"
+    benchmark = spark.createDataFrame([(1, "The"), (2, "of the"), (3, "Zyzzyva"), (4, "and of the and the")], "item_id long, text string")
+    table = docs(spark, list(enumerate(texts)))
+    assert {r.doc_id for r in table.collect()} - {r.doc_id for r in drop_leaks(table, benchmark).collect()} == {7}
+    expected = {r.item_id: r.expected for r in decontamination.expected_by_chance(table, benchmark).collect()}
+    words = " ".join(texts).split()
+    assert expected[1] == pytest.approx(words.count("the") / 300)
+    assert expected[2] == pytest.approx(words.count("the") * words.count("of") / len(words) / 300)
+
+
 def test_short_and_substituted_items_inside_long_texts(spark):
     rng = random.Random(5)
     items = {n: [f"item{n}x{k}" for k in range(n)] for n in [*range(1, 24), 60]}
