@@ -63,19 +63,25 @@ def count_check(check_id: str, priority: int, value: Column | DataFrame) -> Data
     )
 
 
+#: 64-bit words of the filter that tells which keys may repeat; its broadcast has at most so many rows.
+FILTER_WORDS = 1 << 20
+
+
 def repeated_rows(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     """Rows that occur once, and one row with its number of ``copies`` for each that occurs more often.
 
-    Copies are equal in every column.  Only rows whose ``keys`` repeat are compared as a
-    whole; all others never shuffle with their wide columns.
+    Copies are equal in every column.  Only rows whose ``keys`` repeat, and few others, are
+    compared as a whole; the rest never shuffle with their wide columns.  A filter of bounded
+    size tells them apart, so that holds for any number of repeated keys.
     """
+    place = F.xxhash64(*keys)
+    word = place.bitwiseAND(F.lit(FILTER_WORDS - 1))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(place, 58).cast("int"))
     again = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
-    again = again.select(*[F.col(k).alias(f"_{k}") for k in keys])
-    same = F.lit(True)
-    for k in keys:
-        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
-    sets = rows.join(again, same, "left_semi").groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
-    once = rows.join(again, same, "left_anti").unionByName(sets.where(F.col("copies") == 1).drop("copies"))
+    held = again.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    may_repeat = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    sets = rows.join(F.broadcast(held), may_repeat, "left_semi").groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
+    once = rows.join(F.broadcast(held), may_repeat, "left_anti").unionByName(sets.where(F.col("copies") == 1).drop("copies"))
     return once, sets.where(F.col("copies") > 1)
 
 

@@ -19,6 +19,16 @@ def spark():
     yield session
 
 
+@pytest.fixture
+def large_sides(spark):
+    """Joins plan as they do on large tables: only a side named as small is broadcast."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    yield
+    spark.conf.set(key, before)
+
+
 @pytest.fixture(scope="session")
 def data_root():
     # The folder holding sf0.001, sf0.01, sf0.1 and odd comes from the environment.
