@@ -61,6 +61,13 @@ def test_finding_repeated_rows_shuffles_no_others(spark, large_sides):
     assert "SortMergeJoin" not in sets._jdf.queryExecution().executedPlan().toString()
 
 
+def test_rows_that_occur_once_stay_where_they_are(spark, large_sides):
+    rows = spark.range(1000).selectExpr("id % 990 AS a", "'wide' AS b")
+    once = repeated_rows(rows, ["a"])[0]
+    assert once.count() == 980
+    assert "SortMergeJoin" not in once._jdf.queryExecution().executedPlan().toString()
+
+
 def test_distinct_estimates_stay_near_and_nulls_are_exact(spark):
     rows = spark.range(20000).selectExpr("id", "IF(id % 4 = 0, NULL, id % 100) AS few", "CAST(NULL AS STRING) AS `no.ne`")
     found = {r.column_name: (r.approx_distinct, r.null_count) for r in approximate_stats(rows).collect()}
