@@ -57,7 +57,9 @@ def group_positions(
     blocks = blocks.select(
         *[F.col(k).alias(f"_b{i}") for i, k in enumerate(keys)], "_offset", "_first_seq"
     )
-    blocks = blocks
+    if not group_cols:
+        # One row per partition: no row of the big side needs to move.
+        blocks = F.broadcast(blocks)
     cond = None
     for i, k in enumerate(keys):
         c = numbered[k].eqNullSafe(blocks[f"_b{i}"])

@@ -137,19 +137,21 @@ def refresh_rollups(spark: SparkSession, fact_table: str, due: DataFrame, daily_
     """Recompute the due UTC days from the fact table, and the due months from all their days.
 
     Every loaded day of a due month must be in the fact; days missing from the daily
-    table, of hours loaded before they were due, are added for the sum.
+    table, of hours loaded before they were due, are added for the sum.  The periods are
+    few and go to the rows: shuffled on them, all rows of a month would meet in one task.
     """
     days = due.where(F.col("grain") == "day").select(F.col("period_sid").alias("utc_date_sid")).distinct()
     months = due.where(F.col("grain") == "month").select(F.col("period_sid").alias("utc_month_sid")).distinct()
+    near_months = F.broadcast(months)
     fact = spark.table(fact_table)
     in_due_month = tk.month_sid(tk.sid_to_date("utc_date_sid").cast("timestamp_ntz")) == months["utc_month_sid"]
-    unrolled = fact.join(months, in_due_month, "left_semi").select("utc_date_sid").distinct()
+    unrolled = fact.join(near_months, in_due_month, "left_semi").select("utc_date_sid").distinct()
     unrolled = unrolled.join(spark.table(daily_table).select("utc_date_sid").distinct(), "utc_date_sid", "left_anti")
     refreshed = days.unionByName(unrolled).distinct()
-    overwrite_dynamic_partitions(_daily_totals(fact.join(refreshed, "utc_date_sid", "left_semi")), daily_table)
+    overwrite_dynamic_partitions(_daily_totals(fact.join(F.broadcast(refreshed), "utc_date_sid", "left_semi")), daily_table)
     _clear_empty(spark, fact_table, daily_table, "utc_date_sid", days)
     month_rows = spark.table(daily_table).join(
-        months, tk.month_sid("utc_rollup_date") == months["utc_month_sid"], "left_semi"
+        near_months, tk.month_sid("utc_rollup_date") == months["utc_month_sid"], "left_semi"
     )
     overwrite_dynamic_partitions(ru.rollup_utc_month(month_rows), monthly_table)
     held = {int(day) // 100 * 100 + 1 for day in listed_values(spark, daily_table, "utc_date_sid")}

@@ -66,6 +66,11 @@ def test_keys_are_dense_and_distinct_for_copies(spark):
     assert sorted(neg) == list(range(-4 - len(rows) + 1, -3))
 
 
+def test_keys_are_given_where_the_rows_are(spark, large_sides):
+    keyed = assign_keys(spark.range(100).repartition(5))
+    assert "SortMergeJoin" not in keyed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_positions_split_a_hot_group(spark):
     # One key holds most rows, another is NULL.
     rows = [("hot",)] * 900 + [("cold",)] * 50 + [(None,)] * 50

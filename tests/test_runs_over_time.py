@@ -88,6 +88,23 @@ def test_each_date_takes_up_only_what_is_new(spark, feeds, database):
     assert spark.table(f"{database}.loaded_datasets").count() == 28
 
 
+def test_rows_of_a_month_do_not_meet_in_one_task(spark, feeds, database, large_sides, monkeypatch):
+    folder = feeds(*[(1 + h, h, 2, "READY", 1 + h, 0) for h in (0, 1, 30)])
+    wh = loads._warehouse(spark, "months", database)
+    loads.load_datasets(spark, spark.read.parquet(f"{folder}/feed_datasets.parquet"), spark.read.parquet(f"{folder}/feed_records.parquet"), wh["fact"], wh["ledger"], "months")
+    write, plans = loads.overwrite_dynamic_partitions, []
+
+    def planned(rows, table):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(rows, table)
+
+    monkeypatch.setattr(loads, "overwrite_dynamic_partitions", planned)
+    due = spark.createDataFrame([("day", 20240301), ("month", 20240301)], "grain string, period_sid int")
+    loads.refresh_rollups(spark, wh["fact"], due, wh["daily"], wh["monthly"])
+    assert [r.tot_clicks for r in spark.table(wh["monthly"]).collect()] == [6]
+    assert len(plans) == 2 and not [line for plan in plans for line in plan.splitlines() if "SortMergeJoin" in line and "LeftSemi" in line]
+
+
 def test_blocked_day_keeps_its_partition_and_its_reason(spark, feeds, database):
     folder = feeds((1, 23, 2, "READY", 1, 0), tot_spend=Decimal(3))
     quotes = [("fx-20240302-EUR", "EUR", "USD", "2024-03-02 00:00:00", rate, None) for rate in ("NaN", "n/a")]
