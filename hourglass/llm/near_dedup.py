@@ -52,7 +52,7 @@ def signatures(shingles: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarr
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in pieces(batch, "text"):
+        for part in pieces(batch, "text", 1 << 19):
             shingles, offsets = shingle_sets(part.column("text").to_pylist())
             sizes = np.diff(offsets)
             full = np.flatnonzero(sizes)

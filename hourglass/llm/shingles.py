@@ -12,6 +12,8 @@ from functools import lru_cache
 import numpy as np
 
 SHINGLE_WORDS = 5
+#: Characters of text hashed at once: each takes some 50 bytes meanwhile.
+PORTION_CHARS = 1 << 19
 
 _rng = np.random.default_rng(20240301)
 _SPACE = np.zeros(256, bool)
@@ -53,6 +55,14 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def shingle_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingles, sorted, one text after another, and where each begins."""
+    portion = np.cumsum([0, *(len(t or "") for t in texts)])[:-1] // PORTION_CHARS
+    edges = [0, *(np.flatnonzero(np.diff(portion)) + 1).tolist(), len(texts)]
+    sets = [own for first, end in zip(edges, edges[1:]) for own in _portion_sets(texts[first:end])]
+    offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int64)
+    return (np.concatenate(sets) if sets else np.empty(0, np.uint64)), offsets
+
+
+def _portion_sets(texts: list[str]) -> list[np.ndarray]:
     words, at = word_hashes(texts)
     padded = np.concatenate([words, np.zeros(SHINGLE_WORDS, np.uint64)])
     runs = np.zeros(len(words), np.uint64)
@@ -69,5 +79,4 @@ def shingle_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
             sets.append(mixed(whole + _PLACE[first - end :][:1]))
         else:
             sets.append(np.empty(0, np.uint64))
-    offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int64)
-    return (np.concatenate(sets) if sets else np.empty(0, np.uint64)), offsets
+    return sets

@@ -4,6 +4,7 @@ import contextlib
 import io
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 
 import pytest
@@ -14,6 +15,7 @@ from hourglass.llm.decontamination import drop_leaks, find_leaks
 from hourglass.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from hourglass.llm.graph import connected_components
 from hourglass.llm.near_dedup import drop_near_duplicates, near_duplicates
+from hourglass.llm.shingles import shingle_sets
 
 # A column named like an operator's own helper columns must do no harm.
 DOCS = "doc_id long, text string, digest string, row string"
@@ -55,6 +57,17 @@ def shingles(text):
     return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
 
+def test_shingles_of_many_texts_take_little_memory():
+    texts = [" ".join(f"w{k * n % 997}" for k in range(2000)) for n in range(1, 801)]
+    tracemalloc.start()
+    found, offsets = shingle_sets(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150_000_000 < 20 * sum(map(len, texts))
+    alone = shingle_sets(texts[700:701])[0]
+    assert found[offsets[700] : offsets[701]].tolist() == alone.tolist()
+
+
 def test_near_duplicates_match_all_pairs(spark):
     rng = random.Random(3)
     rows, base = [], [[rng.choice("abcdefghijkl") * rng.randint(1, 3) for _ in range(rng.randint(30, 120))] for _ in range(12)]
