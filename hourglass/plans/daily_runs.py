@@ -8,8 +8,9 @@ and rolls up the days that the load completes or reopens.
 from __future__ import annotations
 
 import datetime as dt
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +28,44 @@ HOUR_PARTITIONS = ["utc_date_sid", "utc_hour_sid", "feed_name"]
 LOADED = "run_date_sid int, feed_name string, start_timestamp timestamp_ntz, dataset_id long, serial long, row_count long, tot_spend decimal(28,6)"
 
 
+def new_publications(manifest: DataFrame, ledger: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """The datasets that runs on ``dates``, one after another, take up: those newer than what their feed hour then holds.
+
+    A run sees the entries created by the end of its date.  An entry is taken up by the first
+    run that sees it or by none, as later runs only see more that is newer or not ready.  So
+    one pass over the manifest serves all runs.
+    """
+    runs = F.array(*[F.lit(d) for d in sorted(dates)])
+    seen = manifest.withColumn("run", F.array_min(F.filter(runs, lambda d: d >= F.to_date("date_created")))).where("run IS NOT NULL")
+    cuts = seen.groupBy("feed_name", "run").agg(F.min(F.when(F.col("status") != ds.READY, F.col("listing_pos"))).alias("cut"))
+    cuts = cuts.withColumn("cut", F.min("cut").over(Window.partitionBy("feed_name").orderBy("run")))
+    usable = seen.join(cuts, ["feed_name", "run"]).where("cut IS NULL OR listing_pos < cut")
+    hour = ["feed_name", "start_timestamp"]
+    best = usable.groupBy(*hour, "run").agg(F.max_by("dataset_id", F.struct("serial", "listing_pos")).alias("dataset_id"), F.max("serial").alias("serial"))
+    earlier = Window.partitionBy(*hour).orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    held = ledger.groupBy(*hour).agg(F.max("serial").alias("held"))
+    best = best.withColumn("before", F.max("serial").over(earlier)).join(held, hour, "left").withColumn("held", F.greatest("held", "before"))
+    return best.where("held IS NULL OR serial > held").select(tk.date_sid("run").alias("run_date_sid"), *hour, "dataset_id", "serial")
+
+
+class Load(NamedTuple):
+    """What one run takes up."""
+
+    run_date_sid: int
+    planned: DataFrame  # the ledger's new rows, those of all planned runs
+    ids: tuple[int, int]  # the lowest and highest dataset
+    emptied: list[dict]  # hours whose new dataset has no rows
+    touched: set[dt.date]  # UTC days of its hours
+    known: set[dt.date]  # UTC days of hours loaded before
+    before: dt.datetime | None  # end of the latest hour loaded before
+    after: dt.datetime  # end of the latest hour loaded then
+
+    @property
+    def rows(self) -> DataFrame:
+        """The ledger's new rows of this run."""
+        return self.planned.where(F.col("run_date_sid") == self.run_date_sid)
+
+
 class StandingFact:
     """The hourly fact of one database with its ledger, kept from run to run."""
 
@@ -45,54 +84,58 @@ class StandingFact:
         first, last = self.manifest.agg(F.to_date(F.min("date_created")), F.to_date(F.max("date_created"))).first()
         return [first + dt.timedelta(days=n) for n in range((last - first).days + 1)] if first else []
 
-    def load(self, date: dt.date) -> DataFrame | None:
-        """Take up what was published by the end of ``date``; returns the new ledger rows, if any.
-
-        A feed hour is replaced if a higher serial than it holds is listed.  The ledger is
-        written last, so a run that was stopped loads the same again.
-        """
-        seen = self.manifest.where(F.col("date_created") < F.lit(date + dt.timedelta(days=1)).cast("timestamp_ntz"))
-        held = self.spark.table(self.ledger).groupBy("feed_name", "start_timestamp").agg(F.max("serial").alias("held"))
-        new = ds.latest_revisions(seen).join(held, ["feed_name", "start_timestamp"], "left").where("held IS NULL OR serial > held")
-        new = new.select("dataset_id", "feed_name", "start_timestamp", "serial").checkpoint(eager=True)
-        low, high, days = new.agg(F.min("dataset_id"), F.max("dataset_id"), F.collect_set(tk.date_sid("start_timestamp"))).first()
-        if not days:
-            return None
-        # The range of ids lets Parquet skip other days' records.
-        hours = stamp_time_keys(new.withColumnRenamed("start_timestamp", "interval_start")).select("dataset_id", *HOUR_PARTITIONS)
-        rows = self.records.where(F.col("dataset_id").between(low, high)).join(hours, "dataset_id")
+    def plan(self, dates: list[dt.date] | None) -> list[Load]:
+        """The loads of the runs on ``dates``, by default all, without those that find nothing new."""
+        dates = self.dates() if dates is None else dates
+        if not dates:
+            return []
+        ledger, day = self.spark.table(self.ledger), F.to_date("start_timestamp")
+        new = new_publications(self.manifest, ledger, dates).checkpoint(eager=True)
+        runs = new.groupBy("run_date_sid").agg(
+            F.min("dataset_id").alias("low"), F.max("dataset_id").alias("high"), F.max("start_timestamp").alias("last"), F.collect_set(day).alias("days")
+        ).orderBy("run_date_sid").collect()
+        if not runs:
+            return []
+        # The range of ids lets Parquet skip the records of earlier loads.
+        records = self.records.where(F.col("dataset_id").between(min(r["low"] for r in runs), max(r["high"] for r in runs)))
+        sizes = records.groupBy("dataset_id").agg(F.count("*").alias("row_count"), F.sum("tot_spend").cast("decimal(28,6)").alias("tot_spend"))
+        rows = new.join(sizes, "dataset_id", "left").fillna(0, ["row_count"]).select(T.StructType.fromDDL(LOADED).names).coalesce(1).checkpoint(eager=True)
+        emptied: dict[int, list[dict]] = {}
+        for hour in self._hours(rows.where("row_count = 0")).select("run_date_sid", *HOUR_PARTITIONS).collect():
+            emptied.setdefault(hour["run_date_sid"], []).append({k: hour[k] for k in HOUR_PARTITIONS})
+        last, known = ledger.agg(F.max("start_timestamp"), F.collect_set(day)).first()
+        before, known, loads = last and last + dt.timedelta(hours=1), set(known), []
+        for r in runs:
+            after, run = max(filter(None, (before, r["last"] + dt.timedelta(hours=1)))), r["run_date_sid"]
+            loads.append(Load(run, rows, (r["low"], r["high"]), emptied.get(run, []), set(r["days"]), known, before, after))
+            before, known = after, known | set(r["days"])
+        return loads
+
+    @staticmethod
+    def _hours(rows: DataFrame) -> DataFrame:
+        return stamp_time_keys(rows.withColumnRenamed("start_timestamp", "interval_start"))
+
+    def load(self, load: Load) -> None:
+        """Replace the load's feed hours in the fact."""
+        hours = self._hours(load.rows).select("dataset_id", *HOUR_PARTITIONS)
+        rows = self.records.where(F.col("dataset_id").between(*load.ids)).join(F.broadcast(hours), "dataset_id")
         overwrite_dynamic_partitions(rows.select(self.schema.names), self.fact)
-        written = self.spark.table(self.fact).where(F.col("utc_date_sid").isin(days)).join(hours, ["dataset_id", *HOUR_PARTITIONS], "left_semi")
-        sums = written.groupBy("dataset_id").agg(F.count("*").alias("row_count"), F.sum("tot_spend").cast("decimal(28,6)").alias("tot_spend"))
-        loaded = new.join(sums, "dataset_id", "left").withColumns({
-            "run_date_sid": F.lit(int(date.strftime("%Y%m%d"))), "row_count": F.coalesce("row_count", F.lit(0)).cast("long"),
-        }).checkpoint(eager=True)
-        # A dataset without rows empties its hour, which an overwrite leaves as it was.
-        empty = hours.join(loaded.where("row_count = 0"), "dataset_id", "left_semi").select(HOUR_PARTITIONS)
-        clear_partitions(self.spark, self.fact, [row.asDict() for row in empty.collect()])
-        return loaded.select(T.StructType.fromDDL(LOADED).names)
+        # An overwrite leaves an hour without new rows as it was.
+        clear_partitions(self.spark, self.fact, load.emptied)
 
-    def record(self, loaded: DataFrame) -> None:
-        append_partitions(loaded, self.ledger)
+    def record(self, load: Load) -> None:
+        """Write the load to the ledger.  This comes last, so that a run that was stopped loads the same again."""
+        append_partitions(load.rows, self.ledger)
 
 
-def _span(loaded: DataFrame) -> tuple[dt.datetime | None, set[dt.date]]:
-    """The end of the latest hour among ledger rows, and the UTC days of their hours."""
-    days = loaded.groupBy(F.to_date("start_timestamp").alias("day")).agg(F.max("start_timestamp").alias("last")).collect()
-    return max((row["last"] + dt.timedelta(hours=1) for row in days), default=None), {row["day"] for row in days}
-
-
-def _roll_up(fact: StandingFact, loaded: DataFrame) -> None:
+def _roll_up(fact: StandingFact, load: Load) -> None:
     """Rewrite the UTC days, and their months, that a load completes or that were complete and changed."""
     spark = fact.spark
-    before, known = _span(spark.table(fact.ledger))
-    latest, touched = _span(loaded)
-    after = max(filter(None, (before, latest)), default=None)
 
     def ended(day: dt.date, at: dt.datetime | None) -> bool:
         return at is not None and dt.datetime.combine(day, dt.time()) + dt.timedelta(days=1) <= at
 
-    due = sorted(d for d in touched | known if ended(d, after) and (d in touched or not ended(d, before)))
+    due = sorted(d for d in load.touched | load.known if ended(d, load.after) and (d in load.touched or not ended(d, load.before)))
     daily, monthly = f"{fact.database}.utc_daily", f"{fact.database}.utc_monthly"
     days = [int(d.strftime("%Y%m%d")) for d in due]
     totals = spark.table(fact.fact).where(F.col("utc_date_sid").isin(days))
@@ -104,7 +147,7 @@ def _roll_up(fact: StandingFact, loaded: DataFrame) -> None:
         clear_partitions(spark, daily, [{"utc_date_sid": d} for d in days if str(d) not in held])
     # A month is summed from its days once its last day has ended.
     months = {d.replace(day=1) for d in due}
-    months = [int(m.strftime("%Y%m%d")) for m in months if ended((m + dt.timedelta(days=32)).replace(day=1) - dt.timedelta(days=1), after)]
+    months = [int(m.strftime("%Y%m%d")) for m in months if ended((m + dt.timedelta(days=32)).replace(day=1) - dt.timedelta(days=1), load.after)]
     in_month = (F.floor(F.col("utc_date_sid") / 100) * 100 + 1).isin(months)
     sums = ru.rollup_utc_month(spark.table(daily).where(in_month))
     create_table(spark, monthly, T.StructType([f for f in sums.schema if f.name != "utc_month_sid"] + [sums.schema["utc_month_sid"]]), ["utc_month_sid"])
@@ -128,16 +171,14 @@ def successive_daily_loads(spark: SparkSession, tables_dir: str, database: str |
     states = f"{fact.database}.day_states"
     create_table(spark, states, T.StructType.fromDDL(DAY_STATES))
     day = tk.date_sid("start_timestamp").alias("utc_date_sid")
-    for date in fact.dates() if dates is None else dates:
-        loaded = fact.load(date)
-        if loaded is None:
-            continue
-        changed = loaded.select("run_date_sid", "feed_name", day).distinct()
-        days = [row[0] for row in loaded.select(day).distinct().collect()]
+    for load in fact.plan(dates):
+        fact.load(load)
+        _roll_up(fact, load)
+        days = [int(d.strftime("%Y%m%d")) for d in sorted(load.touched)]
         held = spark.table(fact.fact).where(F.col("utc_date_sid").isin(days)).groupBy("feed_name", "utc_date_sid").agg(F.count("*").alias("day_rows"), F.sum("tot_spend").cast("decimal(28,6)").alias("day_spend"))
-        _roll_up(fact, loaded)
+        changed = load.rows.select("run_date_sid", "feed_name", day).distinct()
         append_partitions(changed.join(held, ["feed_name", "utc_date_sid"], "left").fillna(0, ["day_rows"]), states)
-        fact.record(loaded)
+        fact.record(load)
     runs = spark.table(fact.ledger).groupBy("run_date_sid", "feed_name", day).agg(
         F.count("*").alias("datasets_loaded"), F.sum("row_count").alias("rows_loaded")
     )
@@ -185,43 +226,42 @@ LOCAL_RUNS = "run_date_sid int, platform_timezone string, instance_date_sid int,
 ZONE_DAY = ["instance_date_sid", "platform_timezone"]
 
 
-def due_local_days(hours: DataFrame, zones: list[str], before: dt.datetime | None, after: dt.datetime) -> DataFrame:
-    """Local days that are complete and either hold a new hour or were not complete before.
+def due_local_days(hours: DataFrame, zones: list[str], loads: list[Load]) -> DataFrame:
+    """Per load, the local days that are complete and either hold a new hour or were not complete before.
 
-    ``hours`` are all loaded hours (start_timestamp, new).  A day is complete once it has
-    ended in its zone by the end of the latest loaded hour: ``before`` and ``after`` the run.
+    ``hours`` are all loaded hours (start_timestamp) with their load's run_date_sid, 0 for
+    those from before.  A day is complete once it has ended in its zone by the end of the
+    latest loaded hour.  ``utc_hours`` are the day's hours (utc_date_sid, utc_hour_sid).
     """
+    spans = hours.sparkSession.createDataFrame([(x.run_date_sid, x.before, x.after) for x in loads], "run int, before timestamp_ntz, after timestamp_ntz")
     zoned = hours.withColumn("platform_timezone", F.explode(F.array(*map(F.lit, zones))))
     local = F.to_date(tk.utc_to_local("start_timestamp", "platform_timezone"))
-    days = zoned.groupBy("platform_timezone", local.alias("day")).agg(F.max("new").alias("touched"))
-    end = tk.local_day_end_utc("day", "platform_timezone")
-    days = days.withColumn("reopened", F.coalesce(end <= F.lit(before).cast("timestamp_ntz"), F.lit(False)))
-    due = days.where((end <= F.lit(after).cast("timestamp_ntz")) & (F.col("touched") | ~F.col("reopened")))
-    return due.select(tk.date_sid("day").alias("instance_date_sid"), "platform_timezone", "reopened")
+    hour = F.struct(tk.date_sid("start_timestamp").alias("utc_date_sid"), tk.hour_sid("start_timestamp").alias("utc_hour_sid"))
+    days = zoned.groupBy("platform_timezone", local.alias("day")).agg(
+        F.collect_set("run_date_sid").alias("runs"), F.min("run_date_sid").alias("first"), F.collect_set(hour).alias("utc_hours")
+    ).withColumns({"end": tk.local_day_end_utc("day", "platform_timezone"), "month_end": tk.local_month_end_utc("day", "platform_timezone")})
+    due = days.join(F.broadcast(spans), F.expr("first <= run AND end <= after AND (array_contains(runs, run) OR before IS NULL OR end > before)"))
+    return due.select(
+        F.col("run").alias("run_date_sid"), "platform_timezone", tk.date_sid("day").alias("instance_date_sid"),
+        F.expr("coalesce(end <= before, false)").alias("reopened"), F.expr("month_end <= after").alias("month_ended"), "utc_hours",
+    )
 
 
-def _roll_up_local(fact: StandingFact, tenants: DataFrame, due: DataFrame, after: dt.datetime) -> None:
-    """Rewrite the due local days and the complete months that hold them."""
+def _roll_up_local(fact: StandingFact, tenants: DataFrame, due: DataFrame, days: list[Row], after: dt.datetime) -> dict[tuple, Row]:
+    """Rewrite the due local days and the complete months that hold them; returns the totals of the days with rows."""
     spark, daily, monthly = fact.spark, f"{fact.database}.local_daily", f"{fact.database}.local_monthly"
-    days = due.collect()
-    # A local day lies within its own UTC day and those beside it.
-    dates = {dt.datetime.strptime(str(d["instance_date_sid"]), "%Y%m%d") for d in days}
-    near = {int((d + dt.timedelta(days=k)).strftime("%Y%m%d")) for d in dates for k in (-1, 0, 1)}
     measures = ["tot_rows", *FACT_MEASURES]
-    rows = spark.table(fact.fact).where(F.col("utc_date_sid").isin(sorted(near))).withColumn("tot_rows", F.lit(1).cast("long"))
-    # Hours are summed before their zones are looked up.
-    hourly = rows.groupBy("utc_date_sid", "utc_hour_sid", *ru.ROLLUP_KEYS).agg(*ru.sum_measures(measures))
-    start = tk.sid_to_date("utc_date_sid").cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("utc_hour_sid"))
-    zoned = ru.localize(ru.attach_zone(hourly.withColumn("interval_start", start), tenants))
-    totals = zoned.join(due, ZONE_DAY, "left_semi").groupBy(*ru.ROLLUP_KEYS, *ZONE_DAY).agg(*ru.sum_measures(measures))
+    rows = spark.table(fact.fact).where(F.col("utc_date_sid").isin(sorted({d for day in days for d in day["utc_dates"]})))
+    # The hours of the due days are few, so rows of other days go before anything is shuffled.
+    hours = due.select(*ZONE_DAY, F.inline("utc_hours"))
+    zoned = ru.attach_zone(rows.withColumn("tot_rows", F.lit(1).cast("long")), tenants).join(F.broadcast(hours), ["utc_date_sid", "utc_hour_sid", "platform_timezone"])
+    totals = zoned.groupBy(*ru.ROLLUP_KEYS, *ZONE_DAY).agg(*ru.sum_measures(measures))
     create_table(spark, daily, totals.schema, ZONE_DAY)
     totals = totals.checkpoint(eager=True)
     overwrite_dynamic_partitions(totals, daily)
-    held = {tuple(row) for row in totals.select(*ZONE_DAY).distinct().collect()}
-    clear_partitions(spark, daily, [dict(zip(ZONE_DAY, d)) for d in (tuple(d[k] for k in ZONE_DAY) for d in days) if d not in held])
-    months = due.select((F.floor(F.col("instance_date_sid") / 100) * 100 + 1).cast("int").alias("instance_month_sid"), "platform_timezone").distinct()
-    ended = tk.local_month_end_utc(tk.sid_to_date("instance_month_sid"), "platform_timezone") <= F.lit(after).cast("timestamp_ntz")
-    months = months.where(ended).collect()
+    held = {(r[0], r[1]): r for r in totals.groupBy(*ZONE_DAY).agg(F.sum("tot_rows").alias("row_count"), F.sum("tot_spend").cast("decimal(28,6)").alias("tot_spend")).collect()}
+    clear_partitions(spark, daily, [{k: d[k] for k in ZONE_DAY} for d in days if tuple(d[k] for k in ZONE_DAY) not in held])
+    months = sorted({(d["instance_date_sid"] // 100 * 100 + 1, d["platform_timezone"]) for d in days if d["month_ended"]})
     of_month = spark.table(daily).withColumn("month", (F.floor(F.col("instance_date_sid") / 100) * 100 + 1).cast("int"))
     sums = ru.rollup_local_month(of_month.where(F.struct("month", "platform_timezone").isin([F.struct(F.lit(m), F.lit(z)) for m, z in months])).drop("month"), F.lit(after).cast("timestamp_ntz"))
     keys = ["instance_month_sid", "platform_timezone"]
@@ -229,8 +269,9 @@ def _roll_up_local(fact: StandingFact, tenants: DataFrame, due: DataFrame, after
     if months:
         sums = sums.checkpoint(eager=True)
         overwrite_dynamic_partitions(sums, monthly)
-        held = {tuple(row) for row in sums.select(keys).distinct().collect()}
-        clear_partitions(spark, monthly, [dict(zip(keys, m)) for m in map(tuple, months) if m not in held])
+        kept = {tuple(row) for row in sums.select(keys).distinct().collect()}
+        clear_partitions(spark, monthly, [dict(zip(keys, m)) for m in months if m not in kept])
+    return held
 
 
 def successive_local_rollups(spark: SparkSession, tables_dir: str, database: str | None = None, dates: list[dt.date] | None = None) -> DataFrame:
@@ -244,22 +285,19 @@ def successive_local_rollups(spark: SparkSession, tables_dir: str, database: str
     report = f"{fact.database}.local_day_runs"
     create_table(spark, report, T.StructType.fromDDL(LOCAL_RUNS))
     zones = sorted({"UTC"} | {row[0] for row in tenants.select("timezone").where("timezone IS NOT NULL").distinct().collect()})
-    for date in fact.dates() if dates is None else dates:
-        loaded = fact.load(date)
-        if loaded is None:
-            continue
-        known = spark.table(fact.ledger)
-        before, after = _span(known)[0], _span(loaded)[0]
-        after = max(filter(None, (before, after)))
-        hours = known.select("start_timestamp", F.lit(False).alias("new")).unionByName(loaded.select("start_timestamp", F.lit(True).alias("new")))
-        due = due_local_days(hours, zones, before, after).checkpoint(eager=True)
-        if not due.isEmpty():
-            _roll_up_local(fact, tenants, due, after)
-            dates_due = [row[0] for row in due.select("instance_date_sid").distinct().collect()]
-            totals = spark.table(f"{fact.database}.local_daily").where(F.col("instance_date_sid").isin(dates_due)).groupBy(*ZONE_DAY).agg(F.sum("tot_rows").alias("row_count"), F.sum("tot_spend").alias("tot_spend"))
-            done = due.join(totals, ZONE_DAY, "left").fillna(0, ["row_count"]).withColumn("run_date_sid", F.lit(int(date.strftime("%Y%m%d"))))
-            append_partitions(done.withColumn("tot_spend", F.col("tot_spend").cast("decimal(28,6)")), report)
-        fact.record(loaded)
+    loads = fact.plan(dates)
+    if loads:
+        hours = spark.table(fact.ledger).select("start_timestamp", F.lit(0).alias("run_date_sid"))
+        hours = hours.unionByName(loads[0].planned.select("start_timestamp", "run_date_sid"))
+        all_due = due_local_days(hours.distinct(), zones, loads).coalesce(1).checkpoint(eager=True)
+        listed = all_due.withColumn("utc_dates", F.array_distinct("utc_hours.utc_date_sid")).drop("utc_hours").collect()
+    for load in loads:
+        fact.load(load)
+        if days := [d for d in listed if d["run_date_sid"] == load.run_date_sid]:
+            held = _roll_up_local(fact, tenants, all_due.where(F.col("run_date_sid") == load.run_date_sid), days, load.after)
+            done = [(load.run_date_sid, d["platform_timezone"], d["instance_date_sid"], d["reopened"], *(held[key][2:] if (key := tuple(d[k] for k in ZONE_DAY)) in held else (0, None))) for d in days]
+            append_partitions(spark.createDataFrame(done, LOCAL_RUNS).coalesce(1), report)
+        fact.record(load)
     return spark.table(report).distinct()
 
 

@@ -88,6 +88,33 @@ def test_each_date_takes_up_only_what_is_new(spark, feeds, database):
     assert spark.table(f"{database}.loaded_datasets").count() == 28
 
 
+def test_dates_planned_together_load_what_single_runs_load(spark, feeds, database):
+    # The third date lists an hour anew with a lower serial, and an entry that isn't ready hides those behind it.
+    folder = feeds((11, 0, 1, "READY", 1, 0), (12, 1, 2, "READY", 2, 0), (13, 1, 3, "READY", 3, 1), (10, 0, 4, "READY", 4, 2), (14, 2, 5, "PENDING", 5, 2), (15, 3, 6, "READY", 6, 2), (16, 0, 0, "READY", 0, 3))
+    dates = [DAY.date() + dt.timedelta(days=n) for n in range(4)]
+    together = sorted(daily_runs.successive_daily_loads(spark, folder, database, dates).collect())
+    assert [(r.run_date_sid, r.datasets_loaded, r.rows_loaded, r.day_rows) for r in together] == [(20240301, 2, 3, 3), (20240302, 1, 3, 4), (20240304, 1, 0, 3)]
+    for date in dates:
+        single = daily_runs.successive_daily_loads(spark, folder, f"{database}_single", [date])
+    assert sorted(single.collect()) == together
+
+
+def test_a_further_date_takes_few_spark_jobs(spark, feeds, database):
+    folder = feeds(*[(1 + h, h, 1, "READY", 1 + h, h // 24) for h in range(96)])
+    spark.createDataFrame([("p", "P", "Asia/Tokyo", "USD", 1, DAY)], SCHEMAS["tenants"]).write.parquet(f"{folder}/tenants.parquet")
+
+    def jobs_of(days):
+        group = f"{database}_{days}"
+        spark.sparkContext.setJobGroup(group, group)
+        daily_runs.successive_local_rollups(spark, folder, group, [DAY.date() + dt.timedelta(days=n) for n in range(days)])
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    try:
+        assert (jobs_of(4) - jobs_of(2)) / 2 <= 20
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_rows_of_a_month_do_not_meet_in_one_task(spark, feeds, database, large_sides, monkeypatch):
     folder = feeds(*[(1 + h, h, 2, "READY", 1 + h, 0) for h in (0, 1, 30)])
     wh = loads._warehouse(spark, "months", database)
