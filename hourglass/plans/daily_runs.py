@@ -175,9 +175,13 @@ def successive_daily_loads(spark: SparkSession, tables_dir: str, database: str |
         fact.load(load)
         _roll_up(fact, load)
         days = [int(d.strftime("%Y%m%d")) for d in sorted(load.touched)]
-        held = spark.table(fact.fact).where(F.col("utc_date_sid").isin(days)).groupBy("feed_name", "utc_date_sid").agg(F.count("*").alias("day_rows"), F.sum("tot_spend").cast("decimal(28,6)").alias("day_spend"))
-        changed = load.rows.select("run_date_sid", "feed_name", day).distinct()
-        append_partitions(changed.join(held, ["feed_name", "utc_date_sid"], "left").fillna(0, ["day_rows"]), states)
+        held = spark.table(fact.fact).where(F.col("utc_date_sid").isin(days)).select("feed_name", "utc_date_sid", "tot_spend", F.lit(1).alias("row"))
+        # The load's own rows name the days that changed, also those left without rows.
+        changed = load.rows.select("run_date_sid", "feed_name", day, F.lit(0).alias("row"))
+        state = held.unionByName(changed, allowMissingColumns=True).groupBy("feed_name", "utc_date_sid").agg(
+            F.max("run_date_sid").alias("run_date_sid"), F.sum("row").alias("day_rows"), F.sum("tot_spend").cast("decimal(28,6)").alias("day_spend")
+        )
+        append_partitions(state.where("run_date_sid IS NOT NULL"), states)
         fact.record(load)
     runs = spark.table(fact.ledger).groupBy("run_date_sid", "feed_name", day).agg(
         F.count("*").alias("datasets_loaded"), F.sum("row_count").alias("rows_loaded")

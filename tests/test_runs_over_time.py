@@ -99,6 +99,18 @@ def test_dates_planned_together_load_what_single_runs_load(spark, feeds, databas
     assert sorted(single.collect()) == together
 
 
+def test_states_of_days_need_no_join(spark, feeds, database, monkeypatch):
+    folder, append, plans = feeds((1, 0, 2, "READY", 1, 0)), daily_runs.append_partitions, []
+
+    def planned(rows, table):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        append(rows, table)
+
+    monkeypatch.setattr(daily_runs, "append_partitions", planned)
+    assert [r.day_rows for r in daily_runs.successive_daily_loads(spark, folder, database).collect()] == [2]
+    assert len(plans) == 2 and not any("Join" in plan or "BroadcastExchange" in plan for plan in plans)
+
+
 def test_a_further_date_takes_few_spark_jobs(spark, feeds, database):
     folder = feeds(*[(1 + h, h, 1, "READY", 1 + h, h // 24) for h in range(96)])
     spark.createDataFrame([("p", "P", "Asia/Tokyo", "USD", 1, DAY)], SCHEMAS["tenants"]).write.parquet(f"{folder}/tenants.parquet")
